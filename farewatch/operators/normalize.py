@@ -22,7 +22,9 @@ from farewatch.session import LOCAL_TZ
 CUTOFF = (20, 15)
 MESSAGE_LIMIT = 1800
 
-_SEARCH = Window.partitionBy(*SEARCH_KEY)
+
+def _search_window():
+    return Window.partitionBy(*SEARCH_KEY)
 
 
 def first_copies(pages: DataFrame) -> DataFrame:
@@ -119,10 +121,10 @@ def assess(pages: DataFrame, cutoff=CUTOFF, tz: str = LOCAL_TZ) -> DataFrame:
         rows.withColumn("cutoff", cutoff_epoch)
         .withColumn("late", late)
         .withColumn("fatal_reason", fatal_reason)
-        .withColumn("stop_page", F.min(F.when(F.col("late"), F.col("page_no"))).over(_SEARCH))
+        .withColumn("stop_page", F.min(F.when(F.col("late"), F.col("page_no"))).over(_search_window()))
         .withColumn("in_scope", F.col("stop_page").isNull() | (F.col("page_no") <= F.col("stop_page")))
-        .withColumn("first_fatal_any", F.min(F.when(fatal, order)).over(_SEARCH))
-        .withColumn("first_fatal", F.min(F.when(fatal & F.col("in_scope"), order)).over(_SEARCH))
+        .withColumn("first_fatal_any", F.min(F.when(fatal, order)).over(_search_window()))
+        .withColumn("first_fatal", F.min(F.when(fatal & F.col("in_scope"), order)).over(_search_window()))
     )
     before = F.col("first_fatal").isNull() | (order < F.col("first_fatal"))
     kept = F.col("in_scope") & before & ~F.col("failed") & ~F.col("late")
