@@ -183,3 +183,25 @@ def approx_price_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 def offer_sample_by_route_job(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     offers, journeys = _history(spark, root)
     return A.offer_sample_by_route(offers, journeys, fraction, seed)
+
+
+def fare_anomaly_flags_job(spark: SparkSession, root: str) -> DataFrame:
+    """Priced observations with their group's median and MAD, and whether the price is unusual."""
+    from farewatch.operators.models import fare_anomaly_flags
+
+    return fare_anomaly_flags(*_history(spark, root))
+
+
+def price_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each journey's predicted price at every lead day still ahead of its latest observation."""
+    from farewatch.operators.models import price_forecast
+
+    return price_forecast(*_history(spark, root))
+
+
+def fare_curve_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys grouped by the shape of their relative price-versus-lead-time curve."""
+    from farewatch.operators.models import fare_curve_clusters
+
+    assigned, _ = fare_curve_clusters(*_history(spark, root))
+    return assigned
