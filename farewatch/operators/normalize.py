@@ -53,20 +53,23 @@ def explode_journeys(pages: DataFrame) -> DataFrame:
     ``journey`` (VARIANT).
     """
     pages = first_copies(pages)
-    journeys = P.page_journeys(F.col("body"))
-    failed = F.col("error").isNotNull() | journeys.isNull()
-    items = F.when(failed, F.array(F.lit(None).cast("variant"))).otherwise(journeys)
-    body_state = (
+    # Parse each body once; the separate projection keeps the parse from being repeated.
+    parsed = pages.select(*PAGE_KEY, "error", "body", F.try_parse_json("body").alias("doc"))
+    journeys = P.vget(F.col("doc"), "$.journeys", "array<variant>")
+    shaped = parsed.select(
+        *PAGE_KEY,
+        "error",
         F.when(F.col("error").isNotNull(), F.lit("error"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(F.try_parse_json("body").isNull(), F.lit("invalid_json"))
+        .when(F.col("doc").isNull(), F.lit("invalid_json"))
         .when(journeys.isNull(), F.lit("no_journeys"))
-    )
-    return (
-        pages.select(*PAGE_KEY, "error", body_state.alias("body_state"), failed.alias("failed"),
-                     F.posexplode(items).alias("pos", "journey"))
-        .withColumn("pos", F.when(F.col("failed"), F.lit(None)).otherwise(F.col("pos")).cast("int"))
-    )
+        .alias("body_state"),
+        journeys.alias("journeys"),
+    ).withColumn("failed", F.col("body_state").isNotNull())
+    items = F.when(F.col("failed"), F.array(F.lit(None).cast("variant"))).otherwise(F.col("journeys"))
+    return shaped.select(
+        *PAGE_KEY, "error", "body_state", "failed", F.posexplode(items).alias("pos", "journey")
+    ).withColumn("pos", F.when(F.col("failed"), F.lit(None)).otherwise(F.col("pos")).cast("int"))
 
 
 def journey_endpoints(items: DataFrame) -> DataFrame:
