@@ -3,8 +3,8 @@
 Delivered tables sit in a root folder as ``<name>.parquet``. The stored fare
 tables (``stations``, ``routes``, ``journeys``, ``offers``, ``rejects``) live
 in a :class:`TableStore`: one Parquet folder each, ``offers`` partitioned by
-the UTC date of its observation so that readers with a date range prune
-whole folders.
+the UTC date of its observation and ``journeys`` by the UTC date of its
+departure, so that readers with a date range prune whole folders.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ from farewatch.functions.timefuncs import utc_date_of
 from farewatch.schemas import DELIVERED, SEARCH_PAGES, STORED
 
 OBS_DATE = "obs_date"
+DEP_DATE = "dep_date"
 
 # How each stored table takes new rows.
 APPEND_TABLES = {"routes", "journeys", "offers", "rejects"}
 SNAPSHOT_TABLES = {"stations"}
-PARTITIONS = {"offers": [OBS_DATE]}
+PARTITIONS = {"offers": [OBS_DATE], "journeys": [DEP_DATE]}
+PARTITION_SOURCES = {OBS_DATE: "date", DEP_DATE: "departure"}
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -58,16 +60,16 @@ def scan_routes(routes: DataFrame, route_ids: Iterable[int] | None = None) -> Da
 
 
 def _with_partitions(name: str, df: DataFrame) -> DataFrame:
-    if name == "offers" and OBS_DATE not in df.columns:
-        return df.withColumn(OBS_DATE, utc_date_of(F.col("date")))
+    for part in PARTITIONS.get(name, []):
+        if part not in df.columns:
+            df = df.withColumn(part, utc_date_of(F.col(PARTITION_SOURCES[part])))
     return df
 
 
 def _storage_schema(name: str) -> StructType:
     schema = STORED[name]
-    if name in PARTITIONS:
-        return StructType(schema.fields + [StructField(OBS_DATE, DateType(), True)])
-    return schema
+    extra = [StructField(p, DateType(), True) for p in PARTITIONS.get(name, [])]
+    return StructType(schema.fields + extra) if extra else schema
 
 
 class TableStore:
@@ -81,7 +83,7 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """The table with its fixed schema (``offers`` also carries ``obs_date``)."""
+        """The table with its fixed schema (plus ``obs_date`` / ``dep_date`` partition columns)."""
         df = self.spark.read.schema(_storage_schema(name)).parquet(self.path(name))
         return df.select(*[f.name for f in _storage_schema(name).fields])
 

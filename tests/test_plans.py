@@ -40,3 +40,16 @@ def test_offer_scan_prunes_partitions_and_payload(spark, data_root, store_root,
     assert re.search(r"PartitionFilters: \[[^]]*obs_date#\d+ >= 2026-09-15", scan)
     assert re.search(r"obs_date#\d+ <= 2026-09-17", scan)
     assert "raw_response" not in scan.split("ReadSchema:")[1]
+
+
+def test_ingest_reads_only_nearby_departure_partitions(spark, data_root, store_root, static_plans):
+    from farewatch.plans.ingest import departure_window
+
+    root = os.path.join(data_root, "sf0.01")
+    store = TableStore(spark, store_root)
+    seed_store(spark, root, store, ["journeys"])
+    cands = spark.createDataFrame([(1790000000,), (1790500000,)], "departure bigint")
+    scan = next(line for line in plan_text(departure_window(store.read("journeys"), cands)).splitlines()
+                if "FileScan parquet" in line)
+    assert re.search(r"PartitionFilters: \[[^]]*dep_date#\d+ >= 2026-09-21", scan)
+    assert re.search(r"dep_date#\d+ <= 2026-09-27", scan)
