@@ -8,3 +8,5 @@ from farewatch.functions.timefuncs import (
     utc_date_of,
     wall_time_epoch,
 )
+
+__all__ = ["days_between", "epoch_to_local", "instant_seconds", "local_date_of", "utc_date_of", "wall_time_epoch"]

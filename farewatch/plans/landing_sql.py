@@ -202,6 +202,47 @@ SELECT scrape_ts, route, departure, arrival, journey IS NOT NULL AS journey_know
 WHERE NOT EXISTS (SELECT 1 FROM offer_hist o WHERE o.journey = known.journey AND o.date = known.scrape_ts)
 """
 
+ALL_OFFERS = """
+all_offers AS (
+  SELECT j.route, j.departure, j.arrival, o.date, o.price, o.currency
+  FROM offer_hist o JOIN journey_hist j ON o.journey = j.id
+  UNION ALL
+  SELECT route, departure, arrival, date, price, currency FROM new_offers
+)"""
+
+STREAM_LATEST_PRICES_SQL = f"""
+WITH {ITEMS}, {FIRST_PER_JOURNEY}, {ALL_OFFERS}
+SELECT route, departure, arrival, max(date) AS latest_date, arg_max(price, date) AS latest_price,
+       arg_max_null(currency, date) AS currency, count(*) AS n_obs
+FROM all_offers WHERE price IS NOT NULL GROUP BY route, departure, arrival
+"""
+
+STREAM_PRICE_DROP_ALERTS_SQL = f"""
+WITH {ITEMS}, {FIRST_PER_JOURNEY}, {ALL_OFFERS},
+marked AS (
+  SELECT *, min(price) OVER (PARTITION BY route, departure, arrival ORDER BY date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_min
+  FROM all_offers WHERE price IS NOT NULL
+)
+SELECT route, departure, arrival, date, price, prev_min, prev_min - price AS drop
+FROM marked WHERE prev_min IS NOT NULL AND price < prev_min
+"""
+
+STREAM_RUN_PROGRESS_SQL = """
+SELECT scrape_ts, count(DISTINCT (route, travel_date)) AS n_searches,
+  count(DISTINCT (route, travel_date, page_no)) AS n_pages,
+  count(DISTINCT CASE WHEN error IS NOT NULL OR body IS NULL OR NOT json_valid(body)
+                      OR json_type(body, '$.journeys') IS DISTINCT FROM 'ARRAY' THEN (route, travel_date, page_no) END)
+    AS n_error_pages,
+  max(landed_at) AS last_landed
+FROM search_pages GROUP BY scrape_ts
+"""
+
+STREAM_LANDING_WINDOWS_SQL = """
+SELECT date_trunc('hour', landed_at) AS window_start, route, count(*) AS n_rows, count(error) AS n_failed
+FROM search_pages GROUP BY ALL
+"""
+
 RUN_HEALTH_SQL = f"""
 WITH {ITEMS},
 cal AS (
@@ -244,4 +285,8 @@ REFERENCE_SQL = {
     "debug_route_probe": DEBUG_ROUTE_PROBE_SQL,
     "replayed_search_gaps": REPLAYED_SEARCH_GAPS_SQL,
     "run_health": RUN_HEALTH_SQL,
+    "stream_latest_prices": STREAM_LATEST_PRICES_SQL,
+    "stream_price_drop_alerts": STREAM_PRICE_DROP_ALERTS_SQL,
+    "stream_run_progress": STREAM_RUN_PROGRESS_SQL,
+    "stream_landing_windows": STREAM_LANDING_WINDOWS_SQL,
 }
