@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Lineage cuts (``DataFrame.checkpoint``) and job scratch tables go there, so
-    that a lost executor never takes data with it.
+    that a lost executor never takes data with it. Only a single-machine
+    session (``local`` master) without the setting gets a fresh folder of its
+    own; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,9 +30,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        configured = tempfile.mkdtemp(prefix="farewatch-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from farewatch.functions.timefuncs import utc_date_of
 from farewatch.schemas import DELIVERED, SEARCH_PAGES, STORED
+from farewatch.session import checkpoint_root
 
 OBS_DATE = "obs_date"
 DEP_DATE = "dep_date"
@@ -110,6 +111,7 @@ class TableStore:
         """
         self.create(name)
         if name in SNAPSHOT_TABLES:
+            checkpoint_root(self.spark)
             frozen = df.checkpoint()
             self._write(name, frozen, "overwrite")
         else:
