@@ -338,3 +338,19 @@ def offer_sample_by_route(offers: DataFrame, journeys: DataFrame, fraction: floa
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(scale))
     obs = observed(offers, journeys, priced_only=False)
     return obs.where(draw < int(round(fraction * scale))).select("id", "route", "date", "journey", "price", "currency")
+
+
+def price_spread_by_run(offers: DataFrame, journeys: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per run, route, local travel date and currency: how far apart the offered fares were.
+
+    ``spread`` is the dearest minus the cheapest priced offer; ``cheapest_departure``
+    is the departure of the cheapest one (the earliest on ties).
+    """
+    obs = observed(offers, journeys).withColumn("travel_date", local_date_of(F.col("departure"), tz))
+    return obs.groupBy(F.col("date").alias("scrape_ts"), "route", "travel_date", "currency").agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        (F.max("price") - F.min("price")).alias("spread"),
+        F.min_by("departure", F.struct("price", "departure")).alias("cheapest_departure"),
+    )

@@ -205,3 +205,8 @@ def fare_curve_clusters_job(spark: SparkSession, root: str) -> DataFrame:
 
     assigned, _ = fare_curve_clusters(*_history(spark, root))
     return assigned
+
+
+def price_spread_by_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fare spread per run, route, local travel date and currency."""
+    return A.price_spread_by_run(*_history(spark, root))

@@ -207,6 +207,14 @@ SELECT r.id AS route,
 FROM (SELECT DISTINCT id FROM route_dim) r
 """
 
+PRICE_SPREAD_BY_RUN_SQL = f"""
+WITH {OBSERVED}
+SELECT date AS scrape_ts, route, CAST(timezone('Europe/Berlin', to_timestamp(departure)) AS DATE) AS travel_date, currency,
+       count(*) AS n_offers, min(price) AS min_price, max(price) AS max_price, max(price) - min(price) AS spread,
+       arg_min(departure, (price, departure)) AS cheapest_departure
+FROM obs WHERE price IS NOT NULL GROUP BY ALL
+"""
+
 WRITE_TABLE_SQL = "SELECT id, date, journey, price, currency, raw_response FROM offer_hist"
 
 REFERENCE_SQL = {
@@ -231,4 +239,5 @@ REFERENCE_SQL = {
     "offers_per_journey_histogram": OFFERS_PER_JOURNEY_HISTOGRAM_SQL,
     "route_activity": ROUTE_ACTIVITY_SQL,
     "write_table": WRITE_TABLE_SQL,
+    "price_spread_by_run": PRICE_SPREAD_BY_RUN_SQL,
 }
