@@ -354,3 +354,22 @@ def price_spread_by_run(offers: DataFrame, journeys: DataFrame, tz: str = LOCAL_
         (F.max("price") - F.min("price")).alias("spread"),
         F.min_by("departure", F.struct("price", "departure")).alias("cheapest_departure"),
     )
+
+
+def route_price_ranking(offers: DataFrame, journeys: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per local travel date and currency, routes ranked by their lower-median fare per planned travel hour.
+
+    Rank 1 is the cheapest route per hour of travel; ties share a rank. The
+    ranking window holds one row per route of a date.
+    """
+    j = journeys.select(F.col("id").alias("journey"), "route", "departure", "arrival")
+    priced = offers.where(F.col("price").isNotNull()).join(j, "journey").where(F.col("arrival") > F.col("departure"))
+    per_hour = priced.select(
+        "route", "currency", local_date_of(F.col("departure"), tz).alias("travel_date"),
+        (F.col("price") / ((F.col("arrival") - F.col("departure")) / 3600.0)).alias("fare_per_hour"),
+    )
+    med = per_hour.groupBy("travel_date", "currency", "route").agg(
+        F.count(F.lit(1)).alias("n_obs"), lower_median("fare_per_hour").alias("median_fare_per_hour")
+    )
+    w = Window.partitionBy("travel_date", "currency").orderBy("median_fare_per_hour")
+    return med.withColumn("rank", F.rank().over(w).cast("int"))

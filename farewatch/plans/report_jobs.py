@@ -210,3 +210,8 @@ def fare_curve_clusters_job(spark: SparkSession, root: str) -> DataFrame:
 def price_spread_by_run_job(spark: SparkSession, root: str) -> DataFrame:
     """Fare spread per run, route, local travel date and currency."""
     return A.price_spread_by_run(*_history(spark, root))
+
+
+def route_price_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+    """Routes ranked per local travel date by median fare per planned travel hour."""
+    return A.route_price_ranking(*_history(spark, root))

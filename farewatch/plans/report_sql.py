@@ -215,6 +215,19 @@ SELECT date AS scrape_ts, route, CAST(timezone('Europe/Berlin', to_timestamp(dep
 FROM obs WHERE price IS NOT NULL GROUP BY ALL
 """
 
+ROUTE_PRICE_RANKING_SQL = """
+WITH p AS (
+  SELECT j.route, o.currency, CAST(timezone('Europe/Berlin', to_timestamp(j.departure)) AS DATE) AS travel_date,
+         o.price / ((j.arrival - j.departure) / 3600.0) AS fare_per_hour
+  FROM offer_hist o JOIN journey_hist j ON o.journey = j.id
+  WHERE o.price IS NOT NULL AND j.arrival > j.departure
+), m AS (
+  SELECT travel_date, currency, route, count(*) AS n_obs, quantile_disc(fare_per_hour, 0.5) AS median_fare_per_hour
+  FROM p GROUP BY ALL
+)
+SELECT *, rank() OVER (PARTITION BY travel_date, currency ORDER BY median_fare_per_hour)::INT AS rank FROM m
+"""
+
 WRITE_TABLE_SQL = "SELECT id, date, journey, price, currency, raw_response FROM offer_hist"
 
 REFERENCE_SQL = {
@@ -240,4 +253,5 @@ REFERENCE_SQL = {
     "route_activity": ROUTE_ACTIVITY_SQL,
     "write_table": WRITE_TABLE_SQL,
     "price_spread_by_run": PRICE_SPREAD_BY_RUN_SQL,
+    "route_price_ranking": ROUTE_PRICE_RANKING_SQL,
 }

@@ -170,3 +170,16 @@ def test_route_rules_give_42_routes_and_1008_searches(spark):
     assert R.insert_routes(stored, R.rule_routes(stations, pairs, hubs)).count() == 0
     runs = spark.createDataFrame([(RUN, False)], "scrape_ts bigint, debug boolean")
     assert PL.search_calendar(stored, runs).count() == 1008
+
+
+def test_json_landing_files_read_like_parquet(spark, tmp_path):
+    from farewatch.sources.tables import read_search_pages
+
+    pages = pages_df(spark, paging_case_rows())
+    path = str(tmp_path / "landing-json")
+    pages.write.json(path)
+    back = read_search_pages(spark, path, fmt="json")
+    assert back.schema == pages.schema
+    got = sorted(map(tuple, N.project_offers(N.assess(back)).select("route", "token", "price").collect()))
+    want = sorted(map(tuple, N.project_offers(N.assess(pages)).select("route", "token", "price").collect()))
+    assert got == want and len(got) == 5  # b repeats a's journey key; it is merged at insert
