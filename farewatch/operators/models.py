@@ -37,10 +37,16 @@ def fare_anomaly_flags(offers: DataFrame, journeys: DataFrame, z: float = ANOMAL
     """
     obs = observed(offers, journeys).withColumn("days_in_advance", days_between("departure", "date"))
     g = ["route", "currency", "days_in_advance"]
+
+    def back(left: DataFrame, right: DataFrame) -> DataFrame:
+        # Null-safe on every group column, so offers without a currency keep their group.
+        cond = [left[c].eqNullSafe(right[c]) for c in g]
+        return left.join(right, cond).drop(*[right[c] for c in g])
+
     med = obs.groupBy(*g).agg(lower_median("price").alias("median_price"), F.count(F.lit(1)).alias("n_group"))
-    dev = obs.join(med, g).withColumn("abs_dev", F.abs(F.col("price") - F.col("median_price")))
+    dev = back(obs, med).withColumn("abs_dev", F.abs(F.col("price") - F.col("median_price")))
     mad = dev.groupBy(*g).agg(lower_median("abs_dev").alias("mad"))
-    scored = dev.join(mad, g).withColumn(
+    scored = back(dev, mad).withColumn(
         "robust_z",
         F.when(F.col("mad") > 0, 0.6745 * (F.col("price") - F.col("median_price")) / F.col("mad")),
     )

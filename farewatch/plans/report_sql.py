@@ -228,6 +228,28 @@ WITH p AS (
 SELECT *, rank() OVER (PARTITION BY travel_date, currency ORDER BY median_fare_per_hour)::INT AS rank FROM m
 """
 
+FARE_ANOMALY_FLAGS_SQL = f"""
+WITH {OBSERVED}, o AS (
+  SELECT id, journey, route, date, price, currency, floor((departure - date) / 86400.0)::BIGINT AS days_in_advance
+  FROM obs WHERE price IS NOT NULL
+), med AS (
+  SELECT route, currency, days_in_advance, quantile_disc(price, 0.5) AS median_price, count(*) AS n_group FROM o GROUP BY ALL
+), dev AS (
+  SELECT o.*, med.median_price, med.n_group, abs(o.price - med.median_price) AS abs_dev
+  FROM o JOIN med ON o.route = med.route AND o.currency IS NOT DISTINCT FROM med.currency
+                 AND o.days_in_advance = med.days_in_advance
+), mad AS (
+  SELECT route, currency, days_in_advance, quantile_disc(abs_dev, 0.5) AS mad FROM dev GROUP BY ALL
+)
+SELECT dev.id, dev.journey, dev.route, dev.date, dev.days_in_advance, dev.price, dev.currency, dev.median_price,
+       mad.mad, dev.n_group,
+       CASE WHEN mad.mad > 0 THEN 0.6745 * (dev.price - dev.median_price) / mad.mad END AS robust_z,
+       dev.n_group >= 5 AND CASE WHEN mad.mad > 0 THEN abs(0.6745 * (dev.price - dev.median_price) / mad.mad) > 3.5
+                                 ELSE dev.abs_dev > 0 END AS is_anomaly
+FROM dev JOIN mad ON dev.route = mad.route AND dev.currency IS NOT DISTINCT FROM mad.currency
+                 AND dev.days_in_advance = mad.days_in_advance
+"""
+
 WRITE_TABLE_SQL = "SELECT id, date, journey, price, currency, raw_response FROM offer_hist"
 
 REFERENCE_SQL = {
@@ -254,4 +276,5 @@ REFERENCE_SQL = {
     "write_table": WRITE_TABLE_SQL,
     "price_spread_by_run": PRICE_SPREAD_BY_RUN_SQL,
     "route_price_ranking": ROUTE_PRICE_RANKING_SQL,
+    "fare_anomaly_flags": FARE_ANOMALY_FLAGS_SQL,
 }

@@ -72,3 +72,17 @@ def test_reachability_matches_breadth_first_search(spark, data_root):
                 todo.append(n)
     got = {r["station"]: r["hops"] for r in R.route_reachability(routes, source).collect()}
     assert got == hops
+
+
+def test_itinerary_conflicts_match_brute_force(spark, data_root):
+    import json
+
+    cands = N.project_offers(N.assess(read_table(spark, os.path.join(data_root, "sf0.01"), "search_pages")))
+    groups = defaultdict(list)
+    for r in cands.collect():
+        legs = json.loads(r["raw_response"]).get("legs")
+        groups[(r["route"], r["departure"], r["arrival"])].append(json.dumps(legs, sort_keys=True))
+    want = {k: (len(v), len(set(v))) for k, v in groups.items() if len(set(v)) > 1}
+    got = {(r["route"], r["departure"], r["arrival"]): (r["n_rows"], r["n_variants"])
+           for r in L.itinerary_conflicts(cands).collect()}
+    assert got == want and want
