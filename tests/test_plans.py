@@ -53,3 +53,26 @@ def test_ingest_reads_only_nearby_departure_partitions(spark, data_root, store_r
                 if "FileScan parquet" in line)
     assert re.search(r"PartitionFilters: \[[^]]*dep_date#\d+ >= 2026-09-21", scan)
     assert re.search(r"dep_date#\d+ <= 2026-09-27", scan)
+
+
+FACT_JOBS = [
+    ("landing_jobs", "project_offers_job"), ("landing_jobs", "ingest_rejects_job"),
+    ("landing_jobs", "duplicate_pages_job"), ("landing_jobs", "search_page_depth_job"),
+    ("landing_jobs", "itinerary_conflicts_job"), ("network_jobs", "run_health_job"),
+    ("network_jobs", "missed_searches_job"), ("report_jobs", "lead_time_price_curve_job"),
+    ("report_jobs", "price_series_job"), ("report_jobs", "vanished_journeys_job"),
+    ("report_jobs", "unpriced_transitions_job"), ("report_jobs", "route_duration_stats_job"),
+    ("report_jobs", "product_mix_job"), ("report_jobs", "currency_mix_job"),
+    ("report_jobs", "fare_anomaly_flags_job"), ("report_jobs", "route_price_ranking_job"),
+    ("report_jobs", "price_spread_by_run_job"), ("report_jobs", "cheapest_observation_per_journey_job"),
+]
+
+
+@pytest.mark.parametrize("module,job", FACT_JOBS)
+def test_no_single_partition_exchange_over_fact_rows(spark, data_root, static_plans, module, job):
+    import importlib
+
+    fn = getattr(importlib.import_module(f"farewatch.plans.{module}"), job)
+    text = plan_text(fn(spark, os.path.join(data_root, "sf0.01")))
+    assert "SinglePartition" not in text
+    assert not re.search(r"PythonUDF|ArrowEvalPython|BatchEvalPython", text)
