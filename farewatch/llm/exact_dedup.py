@@ -29,7 +29,7 @@ def frequent_digests(digests: DataFrame, max_tracked: int) -> DataFrame:
         digests.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("part"))
         .agg(F.expr(f"approx_top_k_accumulate(digest, {max_tracked})").alias("summary"))
         # Grouped, because a global aggregate would also merge the missing summaries of empty partitions.
-        .groupBy(F.lit(0))
+        .groupBy(F.lit("all").alias("whole"))
         .agg(F.expr(f"approx_top_k_combine(summary, {max_tracked})").alias("summary"))
         .select(F.explode(F.expr(f"approx_top_k_estimate(summary, {max_tracked})")).alias("top"))
         .select(F.col("top.item").alias("digest"))
