@@ -89,7 +89,6 @@ class LineRuns:
         return self._merged(self.live())
 
 
-@F.pandas_udf("struct<kept_text string, n_lines long, n_dropped long>")
 def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     rows = []
     for whole, positions in zip(text, dropped):
@@ -138,8 +137,9 @@ def drop_shared_lines(
     for batch in batches[1:]:
         docs = docs.unionByName(batch.select("doc_id", "text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    rebuilt = F.pandas_udf(_without_lines, "kept_text string, n_lines long, n_dropped long")
     return (
         docs.join(dropped, same, "left")
-        .select("doc_id", _without_lines("text", "_dropped").alias("out"))
+        .select("doc_id", rebuilt("text", "_dropped").alias("out"))
         .select("doc_id", "out.*")
     )
