@@ -178,7 +178,7 @@ def price_change_events(offers: DataFrame, journeys: DataFrame) -> DataFrame:
     change = F.col("price") - F.col("prev_price")
     return steps.where(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price"))).select(
         "journey", "route", "prev_date", "date", "prev_price", "price",
-        change.alias("change"), (change / F.col("prev_price")).alias("pct"),
+        change.alias("change"), F.try_divide(change, F.col("prev_price")).alias("pct"),
         F.when(change > 0, "up").otherwise("down").alias("direction"),
     )
 

@@ -95,13 +95,13 @@ def resolve_journey_ids(candidates: DataFrame, journeys: DataFrame, new_journeys
     return candidates.join(known.withColumnRenamed("id", "journey"), JOURNEY_KEY, "inner")
 
 
-def insert_offers(resolved: DataFrame, offers: DataFrame, dates: list | None = None) -> DataFrame:
+def insert_offers(resolved: DataFrame, offers: DataFrame, dates: tuple | None = None) -> DataFrame:
     """New offers: the first candidate per ``(journey, date)`` absent from ``offers``.
 
     A first candidate without a price still wins over a later priced one, and
     an unchanged price is stored again for every run. When the stored offers
-    carry ``obs_date`` and ``dates`` (UTC dates touched) is given, only those
-    partitions are read for the anti-join.
+    carry ``obs_date`` and ``dates`` (first and last UTC date touched) is given, only
+    the partitions between them are read for the anti-join.
     """
     firsts = resolved.groupBy("journey", "date").agg(
         F.min_by(
@@ -111,7 +111,7 @@ def insert_offers(resolved: DataFrame, offers: DataFrame, dates: list | None = N
     )
     stored = offers
     if dates is not None and "obs_date" in offers.columns:
-        stored = offers.where(F.col("obs_date").isin(dates))
+        stored = offers.where(F.col("obs_date").between(*map(F.lit, dates)))
     new = firsts.join(stored.select("journey", "date"), ["journey", "date"], "left_anti")
     return new.select("journey", "date", "f.*")
 

@@ -152,4 +152,8 @@ def fare_curve_clusters(offers: DataFrame, journeys: DataFrame, k: int = 4, seed
     )
     late = F.col("features")[0]
     early = F.aggregate(F.slice("features", 5, LEAD_BUCKETS - 4), F.lit(0.0), lambda a, x: a + x) / (LEAD_BUCKETS - 4)
-    return assigned.withColumn("late_vs_early", late / early), centres
+    # One price has no shape: such journeys are listed without a cluster.
+    single = curve_features(offers, journeys, min_points=1).where("n_obs < 2").select(
+        "journey", "route", F.lit(None).cast("int").alias("cluster"), "n_obs", "features"
+    )
+    return assigned.unionByName(single).withColumn("late_vs_early", late / early), centres

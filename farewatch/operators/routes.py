@@ -74,7 +74,7 @@ def station_degree(stations: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def route_reachability(routes: DataFrame, source: str, max_hops: int = 1000) -> DataFrame:
+def route_reachability(routes: DataFrame, source: str) -> DataFrame:
     """Fewest direct routes from ``source`` to each reachable station (breadth-first).
 
     One join of the frontier with the edges per hop; each hop's result is
@@ -86,7 +86,7 @@ def route_reachability(routes: DataFrame, source: str, max_hops: int = 1000) ->
     reached = spark.createDataFrame([(source, 0)], "station string, hops int")
     frontier = reached
     hop = 0
-    while hop < max_hops:
+    while True:
         hop += 1
         step = frontier.join(edges, "station").select(F.col("next").alias("station")).distinct()
         fresh = step.join(reached, "station", "left_anti").withColumn("hops", F.lit(hop)).checkpoint()

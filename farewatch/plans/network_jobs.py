@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from farewatch.operators import stations as S
 from farewatch.session import pin_utc, scratch_path
 from farewatch.sources.tables import TableStore, read_table, scan_routes
 
+LOG = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     pin_utc(spark)
@@ -63,6 +66,11 @@ def station_bootstrap_job(spark: SparkSession, root: str, store_root: str | None
     table, applied = S.upsert_stations(stations, resolved)
     if applied:
         store.write("stations", table)
+        if LOG.isEnabledFor(logging.INFO):
+            LOG.info("Stations saved: %s", "; ".join(
+                r["name"] + (f" (searched as {r['search']})" if r["search"] != r["name"] else "")
+                for r in resolved.select("search", "name").distinct().orderBy("name", "search").collect()
+            ))
     return store.read("stations")
 
 
@@ -99,6 +107,8 @@ def route_network_build_job(spark: SparkSession, root: str, store_root: str | No
     before = store.read("routes")
     new = R.insert_routes(before, _rules(spark, root))
     store.write("routes", new.select("id", "origin", "destination"))
+    if LOG.isEnabledFor(logging.INFO):
+        LOG.info("Routes added: %d", new.count())
     new_ids = new.select("id", F.lit(True).alias("is_new"))
     return store.read("routes").join(new_ids, "id", "left").select(
         "id", "origin", "destination", F.coalesce("is_new", F.lit(False)).alias("is_new")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from farewatch.sources.tables import read_table
 
 REPORT_ROUTE = 1
 
+LOG = logging.getLogger(__name__)
+
 
 def _history(spark: SparkSession, root: str):
     pin_utc(spark)
@@ -65,22 +68,16 @@ class PriceReport:
     summary: DataFrame
 
     def summary_lines(self) -> list[str]:
-        """The printed summary; empty when there are no observations."""
+        """What a reader of the report is told; empty when there are no observations."""
         rows = self.summary.collect()
         cov = self.coverage.collect()
         if not rows:
             return []
         s, c = rows[0], cov[0]
         return [
-            f"Total offers: {c['n_offers']}",
-            f"between {c['first_date']} and {c['last_date']}",
-            f"Total journeys: {c['n_journeys']}",
-            f"from {c['origin_name']} to {c['destination_name']}",
-            "=== Summary Statistics ===",
-            f"Total journeys: {s['n_journeys']}",
-            f"Total price observations: {s['n_obs']}",
-            f"Price range: {s['price_range']}",
-            f"Days in advance range: {s['min_days']} to {s['max_days']} days",
+            f"{c['origin_name']} - {c['destination_name']}: {s['n_obs']} prices of {s['n_journeys']} journeys, "
+            f"seen {c['first_date']} to {c['last_date']}",
+            f"Fares {s['price_range']}, booked {s['min_days']}-{s['max_days']} days ahead",
         ]
 
 
@@ -96,11 +93,15 @@ def price_development_report_job(spark: SparkSession, root: str, route_id: int =
                                  start: str = A.REPORT_START, end: str = A.REPORT_END) -> DataFrame:
     """Each observation of one route's window with its lead time, route names and the summary figures.
 
+    The coverage and summary lines are logged at level INFO.
+
     The summary is one row per route, here a single row, joined on the route.
     """
     offers, journeys = _history(spark, root)
     report = price_report(offers, journeys, read_table(spark, root, "route_dim"),
                           read_table(spark, root, "station_dim"), route_id, start, end)
+    if LOG.isEnabledFor(logging.INFO):
+        LOG.info("\n".join(report.summary_lines()))
     routes = read_table(spark, root, "route_dim").where(F.col("id") == route_id).select(
         F.col("id").alias("route"), "origin", "destination"
     )

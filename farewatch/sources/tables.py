@@ -29,6 +29,12 @@ PARTITIONS = {"offers": [OBS_DATE], "journeys": [DEP_DATE]}
 PARTITION_SOURCES = {OBS_DATE: "date", DEP_DATE: "departure"}
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -90,9 +96,7 @@ class TableStore:
 
     def create(self, name: str) -> None:
         """Create the table with its schema when absent."""
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
+        if not table_exists(self.spark, self.path(name)):
             empty = self.spark.createDataFrame([], _storage_schema(name))
             self._write(name, empty, "overwrite")
 
@@ -125,7 +129,7 @@ def write_table(store: TableStore, name: str, df: DataFrame) -> DataFrame:
 
 
 def seed_store(spark: SparkSession, root: str, store: TableStore, names=None) -> TableStore:
-    """Load delivered history tables into a fresh store.
+    """Load delivered history tables into those stored tables that are still empty.
 
     ``station_dim``, ``route_dim``, ``journey_hist`` and ``offer_hist`` become
     ``stations``, ``routes``, ``journeys`` and ``offers``.
@@ -133,6 +137,6 @@ def seed_store(spark: SparkSession, root: str, store: TableStore, names=None) ->
     mapping = {"stations": "station_dim", "routes": "route_dim", "journeys": "journey_hist", "offers": "offer_hist"}
     for name in names or list(mapping) + ["rejects"]:
         store.create(name)
-        if name in mapping:
+        if name in mapping and store.read(name).isEmpty():
             store.write(name, read_table(spark, root, mapping[name]))
     return store

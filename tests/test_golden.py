@@ -152,24 +152,39 @@ def test_station_rules(spark):
     assert not ok and sorted(map(tuple, table.collect())) == [("1", "Alpha Hbf"), ("2", "Beta")]
 
 
-def test_route_rules_give_42_routes_and_1008_searches(spark):
-    names = list("ABCDEFGH")
-    stations = spark.createDataFrame([(str(8000000 + i), n) for i, n in enumerate(names)], "id string, name string")
-    pairs = spark.createDataFrame([(1, "A", "B")], "rule_no int, origin_name string, destination_name string")
-    hubs = spark.createDataFrame(
-        [(2, "B", []), (3, "C", ["A"]), (4, "D", ["A", "E"]), (5, "E", ["A", "D"]),
-         (6, "F", ["A"]), (7, "G", ["A"]), (8, "H", ["A"])],
-        "rule_no int, hub string, excluded array<string>",
+def test_pair_and_hub_rules_give_each_route_once(spark):
+    names = ["Ash", "Birch", "Cedar", "Dogwood", "Elm"]
+    stations = spark.createDataFrame([(str(100 + i), n) for i, n in enumerate(names)], "id string, name string")
+    pairs = spark.createDataFrame(
+        [(1, "Cedar", "Ash"), (4, "Elm", "Ash")], "rule_no int, origin_name string, destination_name string"
     )
+    # Ash reaches four stations, Elm two; Elm to Ash comes from both kinds of rule.
+    hubs = spark.createDataFrame([(2, "Ash", []), (3, "Elm", ["Birch", "Cedar"])], "rule_no int, hub string, excluded array<string>")
     empty = spark.createDataFrame([], "id bigint, origin string, destination string")
     first = R.insert_routes(empty, R.rule_routes(stations, pairs, hubs))
     rows = first.collect()
-    assert len(rows) == 42 and rows[0]["n_inserted"] == 42
-    assert first.where("id = 1").select("origin", "destination").first() == ("8000000", "8000001")
+    assert len(rows) == 7 and rows[0]["n_inserted"] == 7
+    assert first.where("id = 1").select("origin", "destination").first() == ("102", "100")
     stored = first.select("id", "origin", "destination")
     assert R.insert_routes(stored, R.rule_routes(stations, pairs, hubs)).count() == 0
     runs = spark.createDataFrame([(RUN, False)], "scrape_ts bigint, debug boolean")
-    assert PL.search_calendar(stored, runs).count() == 1008
+    assert PL.search_calendar(stored, runs).count() == 7 * 24
+
+
+def test_reachability_follows_a_long_chain(spark):
+    chain = spark.createDataFrame([(str(i), str(i + 1)) for i in range(12)], "origin string, destination string")
+    assert sorted(r["hops"] for r in R.route_reachability(chain, "0").collect()) == list(range(13))
+
+
+def test_price_change_from_zero_has_no_percentage(spark):
+    from farewatch.operators import analytics as A
+
+    journeys = spark.createDataFrame([(1, 1, RUN + 900000, RUN + 910000, None)], "id bigint, route bigint, departure bigint, arrival bigint, token string")
+    offers = spark.createDataFrame(
+        [(1, RUN, 1, 0.0, "EUR", None), (2, RUN + 86400, 1, 5.0, "EUR", None)],
+        "id bigint, date bigint, journey bigint, price double, currency string, raw_response string",
+    )
+    assert [(r["change"], r["pct"]) for r in A.price_change_events(offers, journeys).collect()] == [(5.0, None)]
 
 
 def test_json_landing_files_read_like_parquet(spark, tmp_path):

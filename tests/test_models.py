@@ -74,6 +74,9 @@ def test_clusters_assign_each_journey_to_its_nearest_centre(spark, data_root):
     rows = assigned.collect()
     assert rows
     for r in rows:
+        if r["n_obs"] < 2:
+            assert r["cluster"] is None  # a single price has no curve
+            continue
         x = np.array(r["features"])
         dists = {k: float(np.sum((x - v) ** 2)) for k, v in c.items()}
         assert dists[r["cluster"]] <= min(dists.values()) + 1e-9
