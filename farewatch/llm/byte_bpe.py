@@ -16,7 +16,8 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-MAX_MEMO = 1_000_000
+# Remembered words may have so many characters together.
+MAX_MEMO = 1 << 23
 ROWS_AT_ONCE = 500
 
 
@@ -45,6 +46,7 @@ class ByteBpe:
         self.compatible = lru_cache(1 << 20)(self._compatible)
         self.shorter = lru_cache(1 << 17)(self._shorter)
         self.memo: dict[str, bytes] = {}
+        self.memo_chars = 0
 
     def _halves(self, rank: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
@@ -111,10 +113,12 @@ class ByteBpe:
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         memo, packed, words = self.memo, self.packed, self.find_words(text)
-        if len(memo) > MAX_MEMO:
+        if self.memo_chars > MAX_MEMO:
             memo.clear()
+            self.memo_chars = 0
         for word in set(words).difference(memo):
             memo[word] = b"".join(map(packed.__getitem__, self.encode_word(word)))
+            self.memo_chars += len(word)
         return b"".join(map(memo.__getitem__, words))
 
     def decode(self, ids: bytes) -> bytes:

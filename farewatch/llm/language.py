@@ -21,13 +21,13 @@ UNKNOWN = "und"
 STEPS = 12
 # Long texts are read in blocks of so many code points, whose word likelihoods are summed up alike.
 BLOCK = 1 << 20
-# Letters of all scripts, as code points below 2**16 and one class for those above.
-LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)] + [True])
+# Which code points are letters; the lower-case form of each below 2**16, and one class for those above.
+LETTER = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool)
 LOWER = np.array([ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(1 << 16)] + [1 << 16], np.uint32)
 
 
 def _code_points(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), 1 << 16)
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
 def trigram_buckets(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +37,7 @@ def trigram_buckets(text: str) -> tuple[np.ndarray, np.ndarray]:
     if not letters.any():
         return np.empty(0, np.int64), np.empty(0, np.int64)
     padded = np.zeros(len(points) + 2, np.uint32)
-    padded[1:-1] = np.where(letters, LOWER[points], 0)
+    padded[1:-1] = np.where(letters, LOWER[np.minimum(points, 1 << 16)], 0)
     hashed = (padded[:-2] * np.uint32(0x9E3779B1)) ^ (padded[1:-1] * np.uint32(0x85EBCA77)) ^ (padded[2:] * np.uint32(0xC2B2AE3D))
     hashed = (hashed * np.uint32(0x27D4EB2F)) >> np.uint32(32 - BUCKET_BITS)
     first = letters & (padded[:-2] == 0)

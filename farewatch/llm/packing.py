@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 BUFFER_TOKENS = 1 << 22
 TEXTS_AT_ONCE = 64
-MAX_MEMO = 1_000_000
+# Remembered chunks may have so many characters together.
+MAX_MEMO = 1 << 23
 ID_BYTES = 4
 COMBINING = re.compile("[\u0300-\u036f]")
 # Between a letter and a full stop or comma that ends a chunk, where two tokens meet in any case.
@@ -44,6 +45,7 @@ class ChunkIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.chars = 0
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -68,9 +70,11 @@ class ChunkIds(dict):
             if not COMBINING.search(text):  # else a lower-case letter may join a mark that its capital does not
                 text = text.encode().lower().decode()
             split.append(BEFORE_STOP.sub(" ", text.replace("\n", " ")).split(" "))
-        if len(self) > MAX_MEMO:
+        if self.chars > MAX_MEMO:
             self.clear()
+            self.chars = 0
         if new := list({c for chunks in split for c in chunks if c not in self}):
+            self.chars += sum(map(len, new))
             self._learn(new)
         return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
 
