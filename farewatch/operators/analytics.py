@@ -253,9 +253,10 @@ def route_duration_stats(journeys: DataFrame) -> DataFrame:
 
 
 def price_by_transfers(offers: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Fares by number of rides in the stored payload, per route and currency."""
+    """Fares by number of rides in the stored payload, per route and currency. No payload reaches the join."""
     legs = P.journey_legs(F.try_parse_json(F.col("raw_response")))
-    obs = observed(offers, journeys).withColumn("n_rides", F.size(legs)).where(F.col("n_rides").isNotNull())
+    slim = offers.select("journey", "price", "currency", F.size(legs).alias("n_rides"))
+    obs = observed(slim.where(F.col("n_rides").isNotNull()), journeys)
     return obs.groupBy("route", "currency", "n_rides").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.avg("price").alias("avg_price"),
@@ -265,17 +266,20 @@ def price_by_transfers(offers: DataFrame, journeys: DataFrame) -> DataFrame:
 
 
 def product_mix(offers: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Share of offers with a parseable payload that use each train product, per route."""
-    obs = (
-        observed(offers, journeys, priced_only=False)
-        .where(F.try_parse_json(F.col("raw_response")).isNotNull())
-        .select("route", P.payload_products(F.col("raw_response")).alias("products"))
+    """Share of offers with a parseable payload that use each train product, per route. No payload reaches the join."""
+    products = F.coalesce(P.payload_products(F.col("raw_response")), F.array().cast("array<string>"))
+    # Each offer also counts once under a null product, which gives the route's total in the same pass.
+    slim = offers.where(F.try_parse_json(F.col("raw_response")).isNotNull()).select(
+        "journey", F.array_append(products, F.lit(None).cast("string")).alias("products")
     )
-    totals = obs.groupBy("route").agg(F.count(F.lit(1)).alias("n_total"))
-    per = obs.select("route", F.explode("products").alias("product")).groupBy("route", "product").agg(
-        F.count(F.lit(1)).alias("n_offers")
+    per = (
+        observed(slim, journeys, priced_only=False)
+        .select("route", F.explode("products").alias("product"))
+        .groupBy("route", "product")
+        .agg(F.count(F.lit(1)).alias("n_offers"))
     )
-    return per.join(totals, "route").select(
+    total = F.max(F.when(F.col("product").isNull(), F.col("n_offers"))).over(Window.partitionBy("route"))
+    return per.withColumn("n_total", total).where(F.col("product").isNotNull()).select(
         "route", "product", "n_offers", (F.col("n_offers") / F.col("n_total")).alias("share")
     )
 

@@ -31,8 +31,8 @@ def key_text(cols) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
 
 
-def _finding(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key_value", "n_rows")
+def _finding(df: DataFrame, table: str, rule: Column) -> DataFrame:
+    return df.select(F.lit(table).alias("table_name"), rule.alias("rule"), "key_value", "n_rows")
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -49,16 +49,20 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             rule = f"unique({', '.join(key)})"
             dup = (
                 df.where(~reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key]))
-                .groupBy(key_text(key).alias("key_value"))
+                .groupBy(*key)
                 .agg(F.count(F.lit(1)).alias("n_rows"))
                 .where("n_rows > 1")
+                .withColumn("key_value", key_text(key))
             )
-            found.append(_finding(dup, table, rule))
-        for c in not_null:
-            nulls = df.where(F.col(c).isNull()).groupBy(key_text(ROW_ID[table]).alias("key_value")).agg(
-                F.count(F.lit(1)).alias("n_rows")
-            )
-            found.append(_finding(nulls, table, f"not_null({c})"))
+            found.append(_finding(dup, table, F.lit(rule)))
+        broken = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null({c})")) for c in not_null]))
+        nulls = (
+            df.select(*ROW_ID[table], F.explode(broken).alias("broken_rule"))
+            .groupBy(*ROW_ID[table], "broken_rule")
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .withColumn("key_value", key_text(ROW_ID[table]))
+        )
+        found.append(_finding(nulls, table, F.col("broken_rule")))
         for c, target, target_col in refs:
             if target not in tables:
                 continue
@@ -66,10 +70,11 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             orphans = (
                 df.where(F.col(c).isNotNull())
                 .join(parents, c, "left_anti")
-                .groupBy(F.col(c).cast("string").alias("key_value"))
+                .groupBy(c)
                 .agg(F.count(F.lit(1)).alias("n_rows"))
+                .withColumn("key_value", F.col(c).cast("string"))
             )
-            found.append(_finding(orphans, table, f"references({c} -> {target}.{target_col})"))
+            found.append(_finding(orphans, table, F.lit(f"references({c} -> {target}.{target_col})")))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)

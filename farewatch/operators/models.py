@@ -68,7 +68,7 @@ def fare_changes(obs: DataFrame, min_obs: int = 3) -> DataFrame:
     """Typical price change between weekly lead buckets, learned within journeys.
 
     Consecutive priced observations of one journey give log(price / previous
-    price) for a (from bucket, to bucket) move; the lower median per currency
+    price) for a (from bucket, to bucket) move; the approximate median per currency
     and move is kept where at least ``min_obs`` moves were seen. Comparing a
     journey with itself keeps its price level out of the estimate.
     """
@@ -85,7 +85,7 @@ def fare_changes(obs: DataFrame, min_obs: int = 3) -> DataFrame:
         )
     )
     return moves.groupBy("currency", "from_bucket", "bucket").agg(
-        lower_median("log_change").alias("log_change"), F.count(F.lit(1)).alias("n_moves")
+        F.percentile_approx("log_change", 0.5).alias("log_change"), F.count(F.lit(1)).alias("n_moves")
     ).where(F.col("n_moves") >= min_obs)
 
 

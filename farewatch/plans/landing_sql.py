@@ -187,6 +187,56 @@ SELECT route, departure, arrival, date, price, currency, journey IN (SELECT id F
 FROM new_offers
 """
 
+ALL_FARES = f"""all_fares AS (
+  SELECT * FROM (
+    SELECT route, departure, arrival, date, price, currency FROM offer_hist o JOIN journey_hist j ON o.journey = j.id
+    UNION ALL SELECT route, departure, arrival, date, price, currency FROM ({DAILY_FARE_INGEST_SQL})
+  ) WHERE price > 0 AND currency IS NOT NULL
+)"""
+
+# Each step between neighbouring fares of a journey is joined to every pair of runs it spans.
+JOURNEY_PRICE_INDEX_SQL = f"""
+WITH {ALL_FARES},
+dates AS (SELECT DISTINCT route, departure, arrival, currency, date FROM all_fares),
+neighbours AS (
+  SELECT *, lag(date) OVER (PARTITION BY route, departure, arrival, currency ORDER BY date) AS since FROM dates
+),
+steps AS (
+  SELECT n.route, n.currency, n.since AS a, n.date AS b, ln(y.price / x.price) / (n.date - n.since) AS rate
+  FROM neighbours n
+  JOIN all_fares x ON (x.route, x.departure, x.arrival, x.currency, x.date) = (n.route, n.departure, n.arrival, n.currency, n.since)
+  JOIN all_fares y ON (y.route, y.departure, y.arrival, y.currency, y.date) = (n.route, n.departure, n.arrival, n.currency, n.date)
+),
+runs AS (
+  SELECT route, currency, date, lag(date) OVER (PARTITION BY route, currency ORDER BY date) AS p
+  FROM (SELECT DISTINCT route, currency, date FROM all_fares)
+),
+moves AS (
+  SELECT r.route, r.currency, r.date, count(s.rate) AS n_journeys, coalesce(any_value(r.date - r.p) * avg(s.rate), 0) AS growth
+  FROM runs r LEFT JOIN steps s ON s.route = r.route AND s.currency = r.currency AND s.a <= r.p AND s.b >= r.date
+  GROUP BY ALL
+)
+SELECT route, currency, date, n_journeys,
+       100 * exp(sum(growth) OVER (PARTITION BY route, currency ORDER BY date)) AS index_value
+FROM moves
+"""
+
+BUY_OR_WAIT_BACKTEST_SQL = f"""
+WITH {ALL_FARES},
+numbered AS (SELECT *, row_number() OVER () AS n FROM all_fares),
+pairs AS (
+  SELECT x.n, any_value(x.route) AS route, any_value(x.currency) AS currency, any_value(x.price) AS price,
+         any_value(floor((x.departure - x.date) / 86400.0)::BIGINT) AS days_in_advance,
+         min(y.price) AS best, arg_max(y.price, (y.date, y.price)) AS last
+  FROM numbered x JOIN numbered y
+    ON (x.route, x.departure, x.arrival, x.currency) = (y.route, y.departure, y.arrival, y.currency) AND y.date > x.date
+  GROUP BY x.n
+)
+SELECT route, currency, days_in_advance, count(*) AS n_obs, count(*) FILTER (best < price) AS n_cheaper_later,
+       avg(best / price - 1) AS avg_best_change, avg(last / price - 1) AS avg_last_change
+FROM pairs GROUP BY ALL
+"""
+
 DEBUG_ROUTE_PROBE_SQL = f"""
 WITH {ITEMS.replace("FROM search_pages", "FROM search_pages WHERE route = 1 AND scrape_ts IN (SELECT scrape_ts FROM scrape_runs WHERE debug)")}
 SELECT route, departure, arrival, scrape_ts,
@@ -281,6 +331,8 @@ REFERENCE_SQL = {
     "resolve_journey_ids": RESOLVE_JOURNEY_IDS_SQL,
     "insert_offers": INSERT_OFFERS_SQL,
     "daily_fare_ingest": DAILY_FARE_INGEST_SQL,
+    "journey_price_index": JOURNEY_PRICE_INDEX_SQL,
+    "buy_or_wait_backtest": BUY_OR_WAIT_BACKTEST_SQL,
     "incremental_fare_ingest": DAILY_FARE_INGEST_SQL,
     "debug_route_probe": DEBUG_ROUTE_PROBE_SQL,
     "replayed_search_gaps": REPLAYED_SEARCH_GAPS_SQL,

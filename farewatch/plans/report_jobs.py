@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewatch.operators import analytics as A
+from farewatch.operators import fare_moves as M
+from farewatch.plans.history_jobs import daily_fare_ingest_job
+from farewatch.schemas import JOURNEY_KEY
 from farewatch.session import LOCAL_TZ, pin_utc
 from farewatch.sources.tables import read_table
 
@@ -216,3 +219,21 @@ def price_spread_by_run_job(spark: SparkSession, root: str) -> DataFrame:
 def route_price_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     """Routes ranked per local travel date by median fare per planned travel hour."""
     return A.route_price_ranking(*_history(spark, root))
+
+
+def _all_fares(spark: SparkSession, root: str) -> DataFrame:
+    """Stored offers with their journey key, and those that the landed pages add."""
+    offers, journeys = _history(spark, root)
+    keys = journeys.select(F.col("id").alias("journey"), *JOURNEY_KEY)
+    columns = [*JOURNEY_KEY, "date", "price", "currency"]
+    return offers.join(keys, "journey").select(*columns).unionByName(daily_fare_ingest_job(spark, root).select(*columns))
+
+
+def journey_price_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per route and currency, a chained index of like-for-like fare changes from run to run."""
+    return M.journey_price_index(_all_fares(spark, root))
+
+
+def buy_or_wait_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per route, currency and lead time, what waiting would have brought after each observed fare."""
+    return M.buy_or_wait(_all_fares(spark, root))

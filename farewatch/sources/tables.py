@@ -101,10 +101,13 @@ class TableStore:
             self._write(name, empty, "overwrite")
 
     def _write(self, name: str, df: DataFrame, mode: str) -> None:
-        writer = conform(_with_partitions(name, df), _storage_schema(name)).write.mode(mode)
-        if name in PARTITIONS:
-            writer = writer.partitionBy(*PARTITIONS[name])
-        writer.parquet(self.path(name))
+        rows = conform(_with_partitions(name, df), _storage_schema(name))
+        if name not in PARTITIONS:
+            rows.write.mode(mode).parquet(self.path(name))
+            return
+        # Rows of one date meet in one task, or in several if the date is large, so there are few files per folder.
+        rows = rows.hint("rebalance", *PARTITIONS[name])
+        rows.write.mode(mode).partitionBy(*PARTITIONS[name]).parquet(self.path(name))
 
     def write(self, name: str, df: DataFrame) -> None:
         """Persist rows the way the table takes them.
