@@ -204,19 +204,19 @@ def vanished_journeys(offers: DataFrame, journeys: DataFrame, tz: str = LOCAL_TZ
     """Journeys no longer offered by a later run that still searched their route and local date.
 
     A run is known to have searched (route, local departure date) when it
-    observed any journey there; the join fans out only over those runs.
+    observed any journey there. The run that saw a journey last is one of them, so
+    the next one is looked up with it and the join adds no rows.
     """
     obs = observed(offers, journeys, priced_only=False).withColumn(
         "dep_date", local_date_of(F.col("departure"), tz)
     )
     runs = obs.select("route", "dep_date", F.col("date").alias("run")).distinct()
     seen = obs.groupBy("journey", "route", "dep_date", "departure").agg(F.max("date").alias("last_seen"))
-    later = seen.join(runs, ["route", "dep_date"]).where(
-        (F.col("run") > F.col("last_seen")) & (F.col("run") < F.col("departure"))
+    following = F.lead("run").over(Window.partitionBy("route", "dep_date").orderBy("run"))
+    after = runs.select("route", "dep_date", F.col("run").alias("last_seen"), following.alias("first_missing"))
+    return seen.join(after, ["route", "dep_date", "last_seen"]).where(F.col("first_missing") < F.col("departure")).select(
+        "journey", "route", "departure", "last_seen", "first_missing"
     )
-    return later.groupBy("journey", "route", "departure", "last_seen").agg(
-        F.min("run").alias("first_missing")
-    ).select("journey", "route", "departure", "last_seen", "first_missing")
 
 
 def departure_hour_profile(offers: DataFrame, journeys: DataFrame, currency: str = "EUR", tz: str = LOCAL_TZ) -> DataFrame:
