@@ -1,6 +1,6 @@
-"""How the fares of the same journeys move between runs: a price index per route, and whether waiting paid.
+"""How fares compare: a price index of the same journeys between runs, whether waiting paid, and split tickets.
 
-Both take fares with the columns ``route, departure, arrival, currency, date,
+The first two take fares with the columns ``route, departure, arrival, currency, date,
 price``. A journey is ``(route, departure, arrival)``. Fares without currency or
 without a price above 0 do not count.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewatch.functions.timefuncs import days_between
+from farewatch.functions.timefuncs import SECONDS_PER_DAY, days_between
 from farewatch.schemas import JOURNEY_KEY
 
 
@@ -86,3 +86,52 @@ def buy_or_wait(fares: DataFrame) -> DataFrame:
         F.avg(F.col("best") / F.col("price") - 1).alias("avg_best_change"),
         F.avg(F.col("last") / F.col("price") - 1).alias("avg_last_change"),
     )
+
+
+def split_tickets(fares: DataFrame, routes: DataFrame, min_change_s: int = 600) -> DataFrame:
+    """Fares that two tickets by way of another station undercut, with the cheapest such split.
+
+    ``fares`` has one ``price`` per journey, ``routes`` the stations of each route. The
+    first ticket starts no earlier than the through journey, the second ends no
+    later, with at least ``min_change_s`` seconds between them, all in one currency.
+    Candidates meet by route, currency and UTC day of departure, so only journeys
+    that could connect are compared. Sums are rounded to cents.
+    """
+    ends = routes.select(F.col("id").alias("route"), "origin", "destination")
+    first_leg = ends.toDF("first_route", "origin", "via")
+    second_leg = ends.toDF("second_route", "via", "destination")
+    ways = (
+        ends.join(first_leg, "origin").join(second_leg, ["via", "destination"])
+        .where((F.col("via") != F.col("origin")) & (F.col("via") != F.col("destination")))
+        .select("route", "first_route", "second_route", "via")
+        .distinct()
+    )
+    usable = F.col("currency").isNotNull() & F.col("price").isNotNull() & (F.col("arrival") >= F.col("departure"))
+    known = fares.where(usable).select(*JOURNEY_KEY, "currency", "price")
+    day = lambda second: F.floor(F.col(second) / SECONDS_PER_DAY)
+
+    def ticket(name: str) -> DataFrame:
+        columns = [F.col(c).alias(f"{name}_{c}") for c in (*JOURNEY_KEY, "price")]
+        return known.select(*columns, "currency", day("departure").alias("day"))
+
+    days = lambda start: F.explode(F.sequence(day(start), day("arrival")))
+    through = known.join(ways, "route").withColumn("day", days("departure"))
+    begun = (
+        through.join(ticket("first"), ["first_route", "currency", "day"])
+        .where((F.col("first_departure") >= F.col("departure")) & (F.col("first_arrival") + min_change_s <= F.col("arrival")))
+        .withColumn("ready", F.col("first_arrival") + min_change_s)
+    )
+    splits = (
+        begun.withColumn("day", days("ready"))
+        .join(ticket("second"), ["second_route", "currency", "day"])
+        .where((F.col("second_departure") >= F.col("ready")) & (F.col("second_arrival") <= F.col("arrival")))
+        .withColumn("split_price", F.round(F.col("first_price") + F.col("second_price"), 2))
+        .where(F.col("split_price") < F.col("price"))
+    )
+    best = splits.groupBy(*JOURNEY_KEY, "currency", "price").agg(
+        F.min(F.struct("split_price", "via")).alias("best"), F.count(F.lit(1)).alias("n_splits")
+    )
+    return best.select(
+        *JOURNEY_KEY, "currency", "price", "best.split_price",
+        F.round(F.col("price") - F.col("best.split_price"), 2).alias("saving"), "best.via", "n_splits",
+    )

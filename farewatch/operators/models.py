@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.timefuncs import days_between
 from farewatch.operators.analytics import lower_median, observed
+from farewatch.session import checkpoint_root
 
 # Robust z-score above which a price is flagged (modified z-score of Iglewicz and Hoaglin).
 ANOMALY_Z = 3.5
@@ -35,7 +36,9 @@ def fare_anomaly_flags(offers: DataFrame, journeys: DataFrame, z: float = ANOMAL
     in groups of at least ``min_obs`` observations. A group whose MAD is 0
     flags only prices that differ from its median.
     """
-    obs = observed(offers, journeys).withColumn("days_in_advance", days_between("departure", "date"))
+    checkpoint_root(offers.sparkSession)
+    # Both statistics and the result read these rows; the checkpoints join them once.
+    obs = observed(offers, journeys).withColumn("days_in_advance", days_between("departure", "date")).checkpoint()
     g = ["route", "currency", "days_in_advance"]
 
     def back(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def fare_anomaly_flags(offers: DataFrame, journeys: DataFrame, z: float = ANOMAL
         return left.join(right, cond).drop(*[right[c] for c in g])
 
     med = obs.groupBy(*g).agg(lower_median("price").alias("median_price"), F.count(F.lit(1)).alias("n_group"))
-    dev = back(obs, med).withColumn("abs_dev", F.abs(F.col("price") - F.col("median_price")))
+    dev = back(obs, med).withColumn("abs_dev", F.abs(F.col("price") - F.col("median_price"))).checkpoint()
     mad = dev.groupBy(*g).agg(lower_median("abs_dev").alias("mad"))
     scored = back(dev, mad).withColumn(
         "robust_z",

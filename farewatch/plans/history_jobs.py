@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farewatch.operators import history as H
 from farewatch.operators import normalize as N
+from farewatch.operators import payloads as P
 from farewatch.operators.audit import check_constraints
 from farewatch.plans.ingest import ingest_pages, stage_pages
 from farewatch.schemas import ITEM_KEY, JOURNEY_KEY
@@ -117,3 +118,26 @@ def write_table_job(spark: SparkSession, root: str, store_root: str | None = Non
     store.create("offers")
     back = write_table(store, "offers", read_table(spark, root, "offer_hist"))
     return back.drop("obs_date")
+
+
+def compact_offers(offers: DataFrame, folder: str) -> DataFrame:
+    """Write ``offers`` below ``folder`` with each journey's itineraries kept once, and return the itineraries.
+
+    ``offers`` there has the payloads without their legs, ``itineraries`` the legs. Both are
+    read back, and an error is raised unless they give back every offer.
+    """
+    spark = offers.sparkSession
+    split = P.split_itineraries(offers)
+    P.itineraries(split).write.parquet(f"{folder}/itineraries")
+    split.drop("legs").write.parquet(f"{folder}/offers")
+    kept = spark.read.parquet(f"{folder}/itineraries")
+    if P.content_sum(P.restore_offers(spark.read.parquet(f"{folder}/offers"), kept)) != P.content_sum(offers):
+        raise RuntimeError(f"the tables below {folder} do not give back all offers")
+    return kept
+
+
+def offer_payload_compaction_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rewrite the stored offers so that each itinerary of a journey is kept once."""
+    pin_utc(spark)
+    kept = compact_offers(read_table(spark, root, "offer_hist"), folder or scratch_path(spark, "compact-offers"))
+    return kept.select("journey", "first_date", "last_date", "n_offers", "legs")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farewatch.operators import landing as L
 from farewatch.operators import normalize as N
+from farewatch.operators import payloads as P
 from farewatch.schemas import ITEM_KEY
 from farewatch.session import pin_utc
 from farewatch.sources.tables import read_table
@@ -94,3 +95,6 @@ def approx_distinct_journeys_job(spark: SparkSession, root: str) -> DataFrame:
     return L.approx_distinct_journeys(N.project_offers(_assessed(spark, root)))
 
 
+def payload_field_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the result pages with their types, and the runs in which they first and last appeared."""
+    return P.payload_field_drift(_pages(spark, root))

@@ -267,6 +267,44 @@ SELECT route, departure, arrival, max(date) AS latest_date, arg_max(price, date)
 FROM all_offers WHERE price IS NOT NULL GROUP BY route, departure, arrival
 """
 
+SPLIT_TICKET_SAVINGS_SQL = f"""
+WITH fares AS (
+  SELECT f.*, r.origin, r.destination
+  FROM ({STREAM_LATEST_PRICES_SQL}) f JOIN (SELECT DISTINCT * FROM route_dim) r ON f.route = r.id
+  WHERE f.currency IS NOT NULL
+),
+splits AS (
+  SELECT t.route, t.departure, t.arrival, t.currency, t.latest_price AS price, a.destination AS via,
+         round(a.latest_price + b.latest_price, 2) AS split_price
+  FROM fares t
+  JOIN fares a ON a.origin = t.origin AND a.currency = t.currency AND a.departure >= t.departure
+  JOIN fares b ON b.origin = a.destination AND b.destination = t.destination AND b.currency = t.currency
+              AND b.departure >= a.arrival + 600 AND b.arrival <= t.arrival
+  WHERE a.destination NOT IN (t.origin, t.destination)
+)
+SELECT route, departure, arrival, currency, price, min(split_price) AS split_price,
+       round(price - min(split_price), 2) AS saving, arg_min(via, (split_price, via)) AS via, count(*) AS n_splits
+FROM splits WHERE split_price < price GROUP BY route, departure, arrival, currency, price
+"""
+
+# The tree's full keys look like $.journeys[0].legs[1].origin.
+PAYLOAD_FIELD_DRIFT_SQL = """
+WITH bodies AS (
+  SELECT scrape_ts, route, travel_date, page_no, CAST(body AS JSON) AS body
+  FROM search_pages WHERE error IS NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+fields AS (
+  SELECT b.scrape_ts, b.route, b.travel_date, b.page_no,
+         regexp_replace(replace(substr(t.fullkey, 3), '"', ''), '\\[[0-9]+\\]', '[]', 'g') AS path,
+         CASE t.type WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                     WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS type
+  FROM bodies b, json_tree(b.body) t WHERE t.fullkey <> '$'
+)
+SELECT path, type, count(DISTINCT (scrape_ts, route, travel_date, page_no)) AS n_pages,
+       min(scrape_ts) AS first_run, max(scrape_ts) AS last_run
+FROM fields GROUP BY path, type
+"""
+
 STREAM_PRICE_DROP_ALERTS_SQL = f"""
 WITH {ITEMS}, {FIRST_PER_JOURNEY}, {ALL_OFFERS},
 marked AS (
@@ -337,6 +375,8 @@ REFERENCE_SQL = {
     "debug_route_probe": DEBUG_ROUTE_PROBE_SQL,
     "replayed_search_gaps": REPLAYED_SEARCH_GAPS_SQL,
     "run_health": RUN_HEALTH_SQL,
+    "split_ticket_savings": SPLIT_TICKET_SAVINGS_SQL,
+    "payload_field_drift": PAYLOAD_FIELD_DRIFT_SQL,
     "stream_latest_prices": STREAM_LATEST_PRICES_SQL,
     "stream_price_drop_alerts": STREAM_PRICE_DROP_ALERTS_SQL,
     "stream_run_progress": STREAM_RUN_PROGRESS_SQL,

@@ -15,6 +15,7 @@ from farewatch.plans.history_jobs import daily_fare_ingest_job
 from farewatch.schemas import JOURNEY_KEY
 from farewatch.session import LOCAL_TZ, pin_utc
 from farewatch.sources.tables import read_table
+from farewatch.streaming.monitors import latest_prices
 
 REPORT_ROUTE = 1
 
@@ -237,3 +238,9 @@ def journey_price_index_job(spark: SparkSession, root: str) -> DataFrame:
 def buy_or_wait_backtest_job(spark: SparkSession, root: str) -> DataFrame:
     """Per route, currency and lead time, what waiting would have brought after each observed fare."""
     return M.buy_or_wait(_all_fares(spark, root))
+
+
+def split_ticket_savings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys whose latest fare is above that of two tickets by way of another station."""
+    fares = latest_prices(_all_fares(spark, root)).withColumnRenamed("latest_price", "price")
+    return M.split_tickets(fares, read_table(spark, root, "route_dim"))

@@ -35,6 +35,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` that Spark wrote to their end."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(target)]
+    return sorted(n for n in names if table_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

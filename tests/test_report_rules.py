@@ -90,3 +90,25 @@ def test_each_date_is_written_to_one_file(offers, store_root):
     folders = list(Path(store_root, "offers").glob("obs_date=*"))
     assert len(folders) == 3 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
     assert store.read("offers").count() == len(SEEN)
+
+
+def test_split_tickets_undercut_the_through_fare(spark):
+    routes = spark.createDataFrame(
+        [(1, "a", "b"), (2, "a", "h"), (3, "h", "b"), (4, "a", "g"), (5, "g", "b"), (1, "a", "b")],
+        "id bigint, origin string, destination string",
+    )
+    late = DEPARTURE - DEPARTURE % DAY + 23 * 3600  # the journey runs past midnight
+    fares = spark.createDataFrame(
+        [
+            (1, late, late + 9000, "EUR", 50.0),
+            (2, late, late + 3000, "EUR", 10.1), (3, late + 3600, late + 9000, "EUR", 20.2),
+            (3, late + 3599, late + 8000, "EUR", 1.0),  # one second too early to change
+            (3, late + 3600, late + 8000, "CHF", 1.0),
+            (4, late + 60, late + 3000, "EUR", 10.0), (5, late + 4000, late + 9000, "EUR", 20.3),
+            (5, late + 4000, late + 9001, "EUR", 1.0),  # arrives too late
+            (9, late, late + 9000, "EUR", 99.0),
+        ],
+        "route bigint, departure bigint, arrival bigint, currency string, price double",
+    )
+    rows = M.split_tickets(fares, routes).collect()
+    assert [tuple(r) for r in rows] == [(1, late, late + 9000, "EUR", 50.0, 30.3, 19.7, "g", 2)]
