@@ -67,7 +67,28 @@ def copy_groups(docs: DataFrame, max_tracked: int = 4096) -> DataFrame:
     )
 
 
+def keep_one_row(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` without the rows that are not ``kept``, and with one row of those that are kept more than once.
+
+    ``verdicts`` has a row ``doc_id, digest, kept`` for each row of ``docs``, with the
+    ``text_digest`` of its text. Rows are told apart by both, so missing and repeated
+    ids do no harm. Texts are shuffled only if many rows are dropped or repeated.
+    """
+    settled = (
+        verdicts.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+        .agg(F.bool_and("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+        .where(~F.col("_kept") | (F.col("_rows") > 1))
+        .checkpoint()
+    )
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_digest(docs["text"]) == F.col("_digest"))
+    single, repeated = docs.join(settled, same, "left_anti"), settled.where("_kept")
+    if repeated.isEmpty():
+        return single
+    firsts = docs.join(repeated, same).dropDuplicates(["_id", "_digest"]).select(*docs.columns)
+    return single.unionByName(firsts)
+
+
 def drop_exact_copies(docs: DataFrame, max_tracked: int = 4096) -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller ``doc_id`` already holds; all columns stay."""
-    dropped = copy_groups(docs, max_tracked).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped_id")), "left_anti")
+    """``docs`` with one row of each group of equal texts, that of the smallest ``doc_id``; all columns stay."""
+    groups = copy_groups(docs, max_tracked)
+    return keep_one_row(docs, groups.select("doc_id", F.col("text_sha256").alias("digest"), "kept"))
