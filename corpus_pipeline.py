@@ -15,8 +15,13 @@ from farewatch.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told. The model learns from the documents' own ``lang``."""
+    """Drop documents in which no language can be told. The model learns from the documents' own ``lang``.
+
+    If it learns none, as on documents without labels, only those without a letter are dropped.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 

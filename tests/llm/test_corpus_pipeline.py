@@ -16,3 +16,9 @@ def test_stages_in_turn(spark, data_root):
     assert counts == sorted(counts, reverse=True) and counts[2] <= counts[1] - 20
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert pieces.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "A clean text.", None), (2, "日本", None), (3, "12 + 3", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
