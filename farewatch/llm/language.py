@@ -90,13 +90,19 @@ def _proportions(odds: np.ndarray) -> tuple[np.ndarray, float]:
 def train(labelled: DataFrame, max_docs: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
     """Learn trigram likelihoods from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Rows without text or language are left out. About ``max_docs`` documents,
-    chosen by a hash of their id, are used. Spark counts the trigrams; only sums
-    per language and bucket reach the driver.
+    Rows without text or language are left out. Of each language, all documents are
+    used if it has up to ``max_docs``, else about so many, chosen by a hash; so a
+    rare language is learned however large the table is. Spark counts the trigrams;
+    only sums per language and bucket reach the driver.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    known = max(rows.count(), 1)
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, max_docs / known) * (1 << 30)))
+    held = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    common = {lang: int(max_docs / n * (1 << 30)) for lang, n in held.items() if n > max_docs}
+    sample = rows
+    if common:
+        limit = F.create_map(*(F.lit(x) for pair in common.items() for x in pair))[F.col("lang")]
+        # The text takes part, so that rows without an id are not drawn all together.
+        sample = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.coalesce(limit, F.lit(1 << 30)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
