@@ -12,6 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The countries whose IBANs have so many characters.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+# Whole, or in groups of four.
+IBAN_FORMS = "|".join(
+    rf"(?:{names})\d\d(?:[ -]?[0-9A-Z]{{4}}){{{n // 4 - 1}}}" + (rf"[ -]?[0-9A-Z]{{{n % 4}}}" if n % 4 else "")
+    for n, names in IBAN_COUNTRIES.items()
+)
 # What is looked for; where several match at one position, the first does.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,24}",
@@ -19,6 +31,7 @@ PATTERNS = {
         r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_[0-9A-Za-z]{36,}\b|\bsk-[0-9A-Za-z_-]{20,}"
         r"|\b(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?[^\s\"'<>,;]{6,}[\"']?"
     ),
+    "iban": rf"(?<![0-9A-Za-z])(?=[A-Z][A-Z]\d\d)(?:{IBAN_FORMS})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\d|\.\d)",
     "date": r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -35,6 +48,8 @@ ROUNDS = 8
 # 400 Gregorian years hold 146,097 = 189 x 773 days, which is the domain of the date permutation.
 FIRST_DAY = "1800-01-01"
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+# Dates with slashes that have no such month are read day first. 88,497 = 9 x 9,833 days of the 400 years are after the 12th.
+DAY_FIRST = "dd/MM/yyyy"
 
 
 def _keyed_number(key: str, *parts: Column) -> Column:
@@ -58,7 +73,7 @@ def _feistel(a: Column, b: Column, m: Column, n: Column, key: str, kind: Column)
 
 
 def _permuted_digits(digits: Column, key: str, kind: str) -> Column:
-    """Another string of as many digits (2 to 18)."""
+    """Another string of as many digits (2 to 34)."""
     right = F.floor(F.length(digits) / 2).cast("int")
     left = F.length(digits) - right
     power = lambda k: F.rpad(F.lit("1"), k + 1, "0").cast("long")
@@ -103,6 +118,26 @@ def _card(value: Column, key: str) -> Column:
     return F.when(valid, F.transform(F.array(full), lambda d: _laid_out(d, value))[0]).otherwise(value)
 
 
+def _iban_check(value: Column) -> Column:
+    """The two check digits that the country and the account of an IBAN call for (modulo 97, letters count from 10)."""
+    plain = F.regexp_replace(value, "[ -]", "")
+    turned = F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.left(plain, F.lit(2)), F.lit("00"))
+
+    def add(rest: Column, c: Column) -> Column:
+        return F.when(c >= "A", rest * 100 + F.ascii(c) - 55).otherwise(rest * 10 + F.ascii(c) - 48) % 97
+
+    return F.lpad((98 - F.aggregate(F.split(turned, ""), F.lit(0), add)).cast("string"), 2, "0")
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country and the letters (of the bank) stay, the digits change, and the check digits follow from all."""
+    digits = _digits(value)
+    account = _permuted_digits(F.substring(digits, F.lit(3), F.length(digits)), key, "iban")
+    laid = F.transform(F.array(account), lambda d: _laid_out(F.concat(F.lit("00"), d), value))
+    full = lambda x: F.concat(F.left(x, F.lit(2)), _iban_check(x), F.substring(x, F.lit(5), F.length(x)))
+    return F.when(F.substring(value, 3, 2) == _iban_check(value), F.transform(laid, full)[0]).otherwise(value)
+
+
 def _phone(value: Column, key: str) -> Column:
     """The last ten digits change, or all but the first of a shorter number; so a number is linked with and without +1."""
     digits = _digits(value)
@@ -131,11 +166,33 @@ def _date_as(value: Column, layout: str, key: str) -> Column:
     return F.when(day.between(0, 146096), F.transform(F.array(new), shown)[0]).otherwise(value)
 
 
+def _day_first(value: Column, key: str) -> Column:
+    """A date after the 12th becomes another such date, which cannot be read month first either."""
+    first = F.lit(FIRST_DAY).cast("date")
+    date = F.to_date(F.try_to_timestamp(value, F.lit(DAY_FIRST)))
+    month = (F.year(date) - 1800) * 12 + F.month(date) - 1
+    # The place of a date among those after the 12th of a month, and that of a month's 13th.
+    place = F.datediff(date, first) - 12 * (month + 1)
+    start = lambda m: F.datediff(F.add_months(first, m), first) - 12 * m
+    new = _feistel(F.floor(place / 9833), F.pmod(place, F.lit(9833)), F.lit(9), F.lit(9833), key, F.lit("day first"))
+
+    def shown(h: Column) -> Column:
+        at = (h["a"] * 9833 + h["b"]).cast("int")
+        # 4,800 months share the places almost evenly, so the month is this one or a neighbour.
+        near = F.floor(at * 4800 / 88497).cast("int")
+        own = F.array_max(F.filter(F.sequence(near - 1, near + 1), lambda m: start(m) <= at))
+        day = F.transform(F.array(own), lambda m: F.date_add(F.add_months(first, m), at - start(m) + 12))[0]
+        return F.date_format(day, DAY_FIRST)
+
+    valid = F.year(date).between(1800, 2199) & (F.dayofmonth(date) > 12)
+    return F.when(valid, F.transform(F.array(new), shown)[0]).otherwise(value)
+
+
 def _date(value: Column, key: str) -> Column:
     out = value
     for mark, layout in DATE_FORMATS.items():
         out = F.when(value.contains(mark), _date_as(value, layout, key)).otherwise(out)
-    return out
+    return F.when(value.rlike("^(?:1[3-9]|[23][0-9])/"), _day_first(value, key)).otherwise(out)
 
 
 def _ssn(value: Column, key: str) -> Column:
@@ -163,7 +220,7 @@ def _tag(value: Column, key: str, kind: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; a value that fails the checks of its format stays as it is."""
     makers = {"email": lambda v: _tag(F.lower(v), key, "email"), "credential": lambda v: _tag(v, key, "credential")}
-    makers |= {k: (lambda v, f=f: f(v, key)) for k, f in (("ip", _ip), ("date", _date), ("ssn", _ssn), ("card", _card))}
+    makers |= {k: (lambda v, f=f: f(v, key)) for k, f in (("iban", _iban), ("ip", _ip), ("date", _date), ("ssn", _ssn), ("card", _card))}
     out = _phone(value, key)
     for kind, make in reversed(makers.items()):
         out = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), make(value)).otherwise(out)
