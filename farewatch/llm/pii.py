@@ -43,7 +43,7 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # A text without any of these characters or prefixes matches no pattern.
-HINT = "[0-9@=:]|sk-|gh[pousr]_"
+HINT = "[0-9@=:]|sk-|gh[pousr]_|AKIA|ASIA"
 ROUNDS = 8
 # 400 Gregorian years hold 146,097 = 189 x 773 days, which is the domain of the date permutation.
 FIRST_DAY = "1800-01-01"
