@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -107,8 +108,9 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 2000, max_chains:
 
     Every line counts as good or bad as its document. At most ``max_docs``
     labelled documents and ``max_chains`` runs of up to 16 lines of them, chosen by
-    hashes, reach the driver, as features. Rows without id, text or label are left
-    out; without any rows the model gives each line even odds.
+    hashes, reach the driver, as features. No document gives another run before each
+    has given as many, so a long one does not crowd out the others. Rows without id,
+    text or label are left out; without any rows the model gives each line even odds.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("long").alias("quality"))
@@ -117,17 +119,23 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 2000, max_chains:
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
+
         for batch in batches:
             rows = []
-            for text, quality in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text, quality, seed in zip(batch.column(0), *(c.to_pylist() for c in batch.columns[1:])):
                 features = line_features(text.as_py())[0]
-                rows += [(features[at : at + CHAIN].tobytes(), quality) for at in range(0, len(features), CHAIN)]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else ([], []), (pa.binary(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["lines", "quality"])
+                places = ((xxh64_intdigest(str(at), seed % (1 << 64)) >> 1, at) for at in range(0, len(features), CHAIN))
+                for turn, (place, at) in enumerate(nsmallest(max_chains, places)):
+                    rows.append((features[at : at + CHAIN].tobytes(), quality, turn, place))
+            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else ([],) * 4, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["lines", "quality", "turn", "place"])
 
     found = (
-        texts.select("text", "quality").mapInArrow(chains, "lines binary, quality long")
-        .orderBy(F.xxhash64("lines"), "quality").limit(max_chains).collect()
+        texts.select("text", "quality", F.xxhash64("doc_id"))
+        .mapInArrow(chains, "lines binary, quality long, turn long, place long")
+        .orderBy("turn", "place", "lines", "quality").limit(max_chains).select("lines", "quality").collect()
     )
     if not found:
         return LineCrf(np.zeros(3 * WIDTH + 1), np.zeros((2, 2)))
