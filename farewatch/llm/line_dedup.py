@@ -3,9 +3,11 @@
 Documents arrive in batches. The line hashes of a batch become a sorted run: one
 row per hash with the number of documents that hold it and the largest document
 id. Once ``fan_in`` runs of a level exist, they are merged into one run of the
-next level, so a store of n batches holds about log(n) runs. Texts are cleaned by
-a merge anti-join of their line hashes with the runs; only hashes are shuffled
-for it, and each text once to meet the positions of its dropped lines.
+next level, so a store of n batches holds about log(n) runs. Whether a line is
+shared depends on all documents, so texts are cleaned after the last batch: the
+runs are summed up once more, and a join with the line hashes finds the lines to
+drop. Only hashes are shuffled for it, and each text once to meet the positions of
+its dropped lines.
 """
 
 from __future__ import annotations
