@@ -72,7 +72,7 @@ def keep_one_row(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     ``verdicts`` has a row ``doc_id, digest, kept`` for each row of ``docs``, with the
     ``text_digest`` of its text. Rows are told apart by both, so missing and repeated
-    ids do no harm. Texts are shuffled only if many rows are dropped or repeated.
+    ids do no harm.
     """
     settled = (
         verdicts.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
