@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewatch.llm import (
+    alignment,
     byte_bpe,
     exact_dedup,
     language,
     line_crf,
     line_dedup,
     packing,
+    piece_bpe,
     pii,
     quality_model,
     quality_rules,
     simhash,
     warc,
 )
+from farewatch.session import scratch_path
 
 # How words are split before byte-level encoding: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,3 +135,26 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = line_crf.train(docs, _table(spark, root, "labels").where(~held_out))
     scored = quality_model.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def piece_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents with a SentencePiece vocabulary, decode the ids again, and list digests of both."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    both = piece_bpe.encode_and_decode(_table(spark, root, "documents"), model)
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers over all documents, and tell how common the token pairs are that link them."""
+    files = [tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), files[0], SPLIT_PATTERN, files[1])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    folder = scratch_path(spark, "aligned-tokens")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(folder)
+    weighed = alignment.weigh_links(spark.read.parquet(folder))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
