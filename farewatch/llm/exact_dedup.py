@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.columns import unused
 from farewatch.session import checkpoint_root
 
 # Summaries of single tasks are merged in this many groups before the last merge.
@@ -74,17 +75,18 @@ def keep_one_row(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     ``text_digest`` of its text. Rows are told apart by both, so missing and repeated
     ids do no harm.
     """
+    key, digest, stays, rows = unused(docs, "settled_id", "settled_digest", "stays", "rows")
     settled = (
-        verdicts.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-        .agg(F.bool_and("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
-        .where(~F.col("_kept") | (F.col("_rows") > 1))
+        verdicts.groupBy(F.col("doc_id").alias(key), F.col("digest").alias(digest))
+        .agg(F.bool_and("kept").alias(stays), F.count(F.lit(1)).alias(rows))
+        .where(~F.col(stays) | (F.col(rows) > 1))
         .checkpoint()
     )
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_digest(docs["text"]) == F.col("_digest"))
-    single, repeated = docs.join(settled, same, "left_anti"), settled.where("_kept")
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (text_digest(F.col("text")) == F.col(digest))
+    single, repeated = docs.join(settled, same, "left_anti"), settled.where(F.col(stays))
     if repeated.isEmpty():
         return single
-    firsts = docs.join(repeated, same).dropDuplicates(["_id", "_digest"]).select(*docs.columns)
+    firsts = docs.join(repeated, same).dropDuplicates([key, digest]).select(*docs.columns)
     return single.unionByName(firsts)
 
 

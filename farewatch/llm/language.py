@@ -8,6 +8,7 @@ their proportion for as long as the penalised likelihood (BIC) of the text grows
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.columns import unused
+
 BUCKET_BITS = 16
 UNKNOWN = "und"
 STEPS = 12
 # Long texts are read in blocks of so many code points, whose word likelihoods are summed up alike.
 BLOCK = 1 << 20
+NO_LETTER = re.compile(r"[\W\d_]")
 # Which code points are letters; the lower-case form of each below 2**16, and one class for those above.
 LETTER = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool)
 LOWER = np.array([ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(1 << 16)] + [1 << 16], np.uint32)
@@ -30,6 +34,16 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
 
 
+def blocks(text: str) -> Iterator[str]:
+    """Parts of a long text, each cut at the first sign after ``BLOCK`` characters that is no letter."""
+    at = 0
+    while at < len(text):
+        sign = NO_LETTER.search(text, at + BLOCK)
+        end = sign.start() if sign else len(text)
+        yield text[at:end]
+        at = end
+
+
 def trigram_buckets(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed trigrams of lower-cased words with one blank at each side, and where each word's trigrams start."""
     points = _code_points(text)
@@ -52,8 +66,8 @@ class LanguageModel:
     def word_scores(self, text: str) -> np.ndarray:
         """Log-likelihood of each word in each language."""
         parts = []
-        for at in range(0, len(text), BLOCK):
-            buckets, starts = trigram_buckets(text[at : at + BLOCK])
+        for block in blocks(text):
+            buckets, starts = trigram_buckets(block)
             if len(buckets):
                 parts.append(np.add.reduceat(self.log_likelihood[buckets], starts, axis=0))
         return np.concatenate(parts) if parts else np.empty((0, len(self.languages)), np.float32)
@@ -109,9 +123,8 @@ def train(labelled: DataFrame, max_docs: int = 20_000, smoothing: float = 0.5) -
         for batch in batches:
             for lang, text in zip(*(c for c in batch.columns)):
                 total = sums.setdefault(lang.as_py(), np.zeros(1 << BUCKET_BITS, np.int64))
-                whole = text.as_py()
-                for at in range(0, len(whole), BLOCK):
-                    total += np.bincount(trigram_buckets(whole[at : at + BLOCK])[0], minlength=1 << BUCKET_BITS)
+                for block in blocks(text.as_py()):
+                    total += np.bincount(trigram_buckets(block)[0], minlength=1 << BUCKET_BITS)
         for lang, total in sums.items():
             used = np.flatnonzero(total)
             columns = [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(total[used])]
@@ -145,4 +158,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame({"lang_pred": names, "score": shares, "lang_shares": found})
 
     kept = docs.drop("lang_pred", "score", "lang_shares")
-    return kept.withColumn("_found", predict("text")).select(*(kept[c] for c in kept.columns), "_found.*")
+    (found,) = unused(kept, "found")
+    return kept.withColumn(found, predict("text")).select(*kept.columns, f"{found}.*")

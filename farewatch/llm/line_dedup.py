@@ -18,6 +18,7 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farewatch.llm.storage import finished_tables
 from farewatch.session import scratch_path
@@ -123,14 +124,18 @@ def drop_shared_lines(
     spark = batches[0].sparkSession
     runs = LineRuns(spark, folder or scratch_path(spark, "line-runs"), fan_in)
     hashed = scratch_path(spark, "line-hashes")
-    for number, batch in enumerate(batches):
-        long_lines(batch, min_chars).write.parquet(f"{hashed}/batch={number}")
-        runs.add(spark.read.parquet(f"{hashed}/batch={number}"))
+    # A document whose rows lie in several batches has all its lines in one part, where they count once.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(len(batches))).cast("int").alias("part")
+    for batch in batches:
+        lines = long_lines(batch, min_chars)
+        lines.select("*", part).write.mode("append").partitionBy("part").parquet(hashed)
+    lines = spark.read.schema(StructType(lines.schema.fields).add("part", "integer")).parquet(hashed)
+    for number in range(len(batches)):
+        runs.add(lines.where(F.col("part") == number))
     shared = runs.counts().where(F.col("n_docs") >= min_docs)
     beaten = F.coalesce(F.col("doc_id") < F.col("last_doc"), F.col("last_doc").isNotNull())
     dropped = (
-        spark.read.parquet(*(f"{hashed}/batch={n}" for n in range(len(batches))))
-        .join(shared, "line")
+        lines.join(shared, "line")
         .where(beaten)
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_set("pos").alias("_dropped"))

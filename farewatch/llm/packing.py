@@ -28,8 +28,9 @@ TEXTS_AT_ONCE = 64
 MAX_MEMO = 1 << 23
 ID_BYTES = 4
 COMBINING = re.compile("[\u0300-\u036f]")
-# Between a letter and a full stop or comma that ends a chunk, where two tokens meet in any case.
-BEFORE_STOP = re.compile(r"(?<=[^\W\d_])(?=[.,] )")
+# Between a Latin or Cyrillic letter and a full stop or comma that ends a chunk, where two tokens meet in any case. Letters
+# that normalisation turns into a letter and a mark are left out (as U+0130): their mark and the full stop are one word.
+BEFORE_STOP = re.compile("(?<=[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0400-\u0481])(?=[.,] )")
 
 
 class ChunkIds(dict):
@@ -119,8 +120,8 @@ class RoomTree:
         return node - self.leaves, self.open[node - self.leaves].pop()
 
 
-# A piece of a document: document id, its first token, its ids, the document's tokens.
-Piece = tuple[int, int, bytes, int]
+# A piece of a document: document id, its first token, its ids, the document's tokens. Cutting copies no ids.
+Piece = tuple[int, int, memoryview, int]
 
 
 def _length(piece: Piece) -> int:
@@ -217,7 +218,7 @@ def pack(docs: DataFrame, tokenizer_json: bytes, end_id: int = 2, size: int = 40
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, packer = _chunk_ids(tokenizer_json), TaskPacker(size, max_padding)
+        coder, packer = _chunk_ids(tokenizer_json), TaskPacker(size, max_padding)
         end = np.array([end_id], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
@@ -227,7 +228,8 @@ def pack(docs: DataFrame, tokenizer_json: bytes, end_id: int = 2, size: int = 40
             nonlocal number, held
             offset = 0
             for piece in sequence:
-                rows.append((*piece, number, offset))
+                doc, start, ids, total = piece
+                rows.append((doc, start, bytes(ids), total, number, offset))
                 offset += _length(piece)
             number += 1
             held += offset
@@ -242,9 +244,9 @@ def pack(docs: DataFrame, tokenizer_json: bytes, end_id: int = 2, size: int = 40
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 doc_ids, texts = (c.to_pylist() for c in batch.slice(at, TEXTS_AT_ONCE).columns)
-                for doc, encoded in zip(doc_ids, ids.encode_all([t or "" for t in texts])):
+                for doc, encoded in zip(doc_ids, coder.encode_all([t or "" for t in texts])):
                     encoded += end
-                    for sequence in packer.add((doc, 0, encoded, len(encoded) // ID_BYTES)):
+                    for sequence in packer.add((doc, 0, memoryview(encoded), len(encoded) // ID_BYTES)):
                         place(sequence)
                     if held >= BUFFER_TOKENS:
                         yield out()

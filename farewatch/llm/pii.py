@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.columns import unused
+
 # The countries whose IBANs have so many characters.
 IBAN_COUNTRIES = {
     15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
@@ -26,7 +28,8 @@ IBAN_FORMS = "|".join(
 )
 # What is looked for; where several match at one position, the first does.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,24}",
+    # A domain has at most 127 parts of up to 63 characters. Without these limits, texts full of dots exhaust the stack.
+    "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,125}\.[A-Za-z]{2,24}",
     "credential": (
         r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_[0-9A-Za-z]{36,}\b|\bsk-[0-9A-Za-z_-]{20,}"
         r"|\b(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?[^\s\"'<>,;]{6,}[\"']?"
@@ -234,15 +237,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     overwritten. A null text stays null with 0 replacements. Texts are treated
     whole; rows are independent, so nothing is shuffled.
     """
+    values, new_values = unused(docs, "values", "new_values")
     found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     glued = F.zip_with(
-        F.split("text", ANY, -1), F.col("_new_values"), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))
+        F.split("text", ANY, -1), F.col(new_values), lambda piece, new: F.concat(piece, F.coalesce(new, F.lit("")))
     )
-    changed = F.filter(F.arrays_zip("_values", "_new_values"), lambda x: x["_values"] != x["_new_values"])
+    changed = F.filter(F.arrays_zip(values, new_values), lambda x: x[values] != x[new_values])
     return (
-        docs.withColumn("_values", found)
-        .withColumn("_new_values", F.transform("_values", lambda v: pseudonym(v, key)))
-        .withColumn("n_replaced", F.coalesce(F.when(F.size("_values") > 0, F.size(changed)), F.lit(0)))
+        docs.withColumn(values, found)
+        .withColumn(new_values, F.transform(values, lambda v: pseudonym(v, key)))
+        .withColumn("n_replaced", F.coalesce(F.when(F.size(values) > 0, F.size(changed)), F.lit(0)))
         .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join(glued, "")).otherwise(F.col("text")))
-        .drop("_values", "_new_values")
+        .drop(values, new_values)
     )

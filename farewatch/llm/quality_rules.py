@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.columns import unused
 from farewatch.llm.line_crf import LineCrf
 from farewatch.llm.line_features import line_features
 
@@ -82,10 +83,11 @@ def apply_rules(
         return pd.DataFrame(rows, columns=[*COUNTS, "content_share"])
 
     kept = docs.drop(*COUNTS, "content_share", "base_failed", "kept")
+    (measured,) = unused(kept, "measured")
     few = F.col("n_words") < min_words
     return (
-        kept.withColumn("_measured", measure("text"))
-        .select(*(kept[c] for c in kept.columns), "_measured.*")
+        kept.withColumn(measured, measure("text"))
+        .select(*kept.columns, f"{measured}.*")
         .withColumn("base_failed", few | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= min_content))
     )

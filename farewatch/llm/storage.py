@@ -1,4 +1,4 @@
-"""Tables below one folder on shared storage, listed through Hadoop's file system: any store that Spark writes will do."""
+"""Files and tables on shared storage, listed through Hadoop's file system: any store that Spark writes will do."""
 
 from __future__ import annotations
 
@@ -13,3 +13,9 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
         return []
     done = lambda p: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if done(s.getPath()))
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks should read ``size`` bytes, by the setting that divides files among tasks."""
+    share = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return max(1, -(-size // spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(share)))

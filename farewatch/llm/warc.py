@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.storage import tasks_for
 from farewatch.session import scratch_path
 
 FRAME_BYTES = 1 << 19
@@ -216,7 +217,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     rows, held = [], 0
             yield _batch(rows, RECORD)
 
-    by_frame = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    by_frame = index.repartition(tasks_for(index.sparkSession, size), "bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
     return by_frame.select("page_id", "bundle", "frame", "start", "length").mapInArrow(read, RECORD)
 
 
