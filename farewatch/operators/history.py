@@ -84,9 +84,12 @@ def assign_ids(
     )
 
 
-def assign_journey_ids(new_journeys: DataFrame, journeys: DataFrame) -> DataFrame:
-    """New journeys numbered above the stored maximum in the order of their first candidate."""
-    return assign_ids(new_journeys, [F.col(_ORDER)], max_id(journeys))
+def assign_journey_ids(new_journeys: DataFrame, journeys: DataFrame, last_id: int | None = None) -> DataFrame:
+    """New journeys numbered above the stored maximum in the order of their first candidate.
+
+    ``last_id`` is that maximum; without it, the ids of ``journeys`` are scanned.
+    """
+    return assign_ids(new_journeys, [F.col(_ORDER)], max_id(journeys) if last_id is None else last_id)
 
 
 def resolve_journey_ids(candidates: DataFrame, journeys: DataFrame, new_journeys: DataFrame) -> DataFrame:
@@ -116,5 +119,18 @@ def insert_offers(resolved: DataFrame, offers: DataFrame, dates: tuple | None =
     return new.select("journey", "date", "f.*")
 
 
-def assign_offer_ids(new_offers: DataFrame, offers: DataFrame) -> DataFrame:
-    return assign_ids(new_offers, [F.col(_ORDER)], max_id(offers))
+def new_fares(candidates: DataFrame, fares: DataFrame) -> DataFrame:
+    """The fares that an ingest of ``candidates`` would add to ``fares`` (journey key, ``date``), without storing anything.
+
+    By the same rules as :func:`insert_offers`, but told apart by the journey key, so that no ids are needed.
+    """
+    firsts = candidates.groupBy(*JOURNEY_KEY, F.col("scrape_ts").alias("date")).agg(
+        F.min_by(F.struct("price", "currency"), _first_order()).alias("f")
+    )
+    new = firsts.join(fares.select(*JOURNEY_KEY, "date"), [*JOURNEY_KEY, "date"], "left_anti")
+    return new.select(*JOURNEY_KEY, "date", "f.*")
+
+
+def assign_offer_ids(new_offers: DataFrame, offers: DataFrame, last_id: int | None = None) -> DataFrame:
+    """New offers numbered like new journeys."""
+    return assign_ids(new_offers, [F.col(_ORDER)], max_id(offers) if last_id is None else last_id)

@@ -23,9 +23,9 @@ LEAD_BUCKETS = 11  # 0-6, 7-13, ..., 63-69, 70 and more
 
 
 def priced_observations(offers: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Priced offers of stored journeys with lead time and price relative to the journey mean."""
+    """Priced offers of stored journeys with lead time and price relative to the journey's mean in its currency."""
     obs = observed(offers, journeys).withColumn("days_in_advance", days_between("departure", "date"))
-    mean = F.avg("price").over(Window.partitionBy("journey"))
+    mean = F.avg("price").over(Window.partitionBy("journey", "currency"))
     return obs.withColumn("rel_price", F.col("price") / mean)
 
 
@@ -75,7 +75,7 @@ def fare_changes(obs: DataFrame, min_obs: int = 3) -> DataFrame:
     and move is kept where at least ``min_obs`` moves were seen. Comparing a
     journey with itself keeps its price level out of the estimate.
     """
-    w = Window.partitionBy("journey").orderBy("date")
+    w = Window.partitionBy("journey", "currency").orderBy("date")
     moves = (
         obs.withColumn("prev_price", F.lag("price").over(w))
         .withColumn("prev_days", F.lag("days_in_advance").over(w))

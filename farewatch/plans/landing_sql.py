@@ -319,8 +319,7 @@ FROM marked WHERE prev_min IS NOT NULL AND price < prev_min
 STREAM_RUN_PROGRESS_SQL = """
 SELECT scrape_ts, count(DISTINCT (route, travel_date)) AS n_searches,
   count(DISTINCT (route, travel_date, page_no)) AS n_pages,
-  count(DISTINCT CASE WHEN error IS NOT NULL OR body IS NULL OR NOT json_valid(body)
-                      OR json_type(body, '$.journeys') IS DISTINCT FROM 'ARRAY' THEN (route, travel_date, page_no) END)
+  count(DISTINCT CASE WHEN error IS NOT NULL OR body IS NULL OR NOT json_valid(body) THEN (route, travel_date, page_no) END)
     AS n_error_pages,
   max(landed_at) AS last_landed
 FROM search_pages GROUP BY scrape_ts

@@ -45,11 +45,13 @@ def upsert_stations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_aliases_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stations saved by the bootstrap, with the search term where it differs."""
+    """Stations resolved for the bootstrap, with the search term where it differs.
+
+    They are listed also if a name clash keeps all of them from being stored, so that the clash can be seen.
+    """
     stations = _t(spark, root, "station_dim")
     resolved = S.resolved_missing(_t(spark, root, "station_terms"), _t(spark, root, "location_hits"), stations)
-    _, applied = S.upsert_stations(stations, resolved)
-    return S.station_aliases(resolved, applied)
+    return S.station_aliases(resolved)
 
 
 def station_bootstrap_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:

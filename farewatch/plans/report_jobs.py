@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewatch.operators import analytics as A
+from farewatch.operators import connections as C
 from farewatch.operators import fare_moves as M
-from farewatch.plans.history_jobs import daily_fare_ingest_job
+from farewatch.operators import fare_states as FS
+from farewatch.operators import normalize as N
+from farewatch.operators.budget import search_budget_plan
+from farewatch.operators.fare_summaries import FareSummaryStore, fare_windows
+from farewatch.operators.history import new_fares
 from farewatch.schemas import JOURNEY_KEY
-from farewatch.session import LOCAL_TZ, pin_utc
+from farewatch.session import LOCAL_TZ, checkpoint_root, pin_utc, scratch_path
 from farewatch.sources.tables import read_table
 from farewatch.streaming.monitors import latest_prices
 
@@ -105,7 +110,7 @@ def price_development_report_job(spark: SparkSession, root: str, route_id: int =
     report = price_report(offers, journeys, read_table(spark, root, "route_dim"),
                           read_table(spark, root, "station_dim"), route_id, start, end)
     if LOG.isEnabledFor(logging.INFO):
-        LOG.info("\n".join(report.summary_lines()))
+        LOG.info("\n".join(report.summary_lines()) or "No prices were seen for this route in this window.")
     routes = read_table(spark, root, "route_dim").where(F.col("id") == route_id).select(
         F.col("id").alias("route"), "origin", "destination"
     )
@@ -222,12 +227,17 @@ def route_price_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return A.route_price_ranking(*_history(spark, root))
 
 
-def _all_fares(spark: SparkSession, root: str) -> DataFrame:
-    """Stored offers with their journey key, and those that the landed pages add."""
+def _stored_and_new_fares(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Stored offers with their journey key, and those that the landed pages add. Nothing is written, no payload is read."""
     offers, journeys = _history(spark, root)
     keys = journeys.select(F.col("id").alias("journey"), *JOURNEY_KEY)
-    columns = [*JOURNEY_KEY, "date", "price", "currency"]
-    return offers.join(keys, "journey").select(*columns).unionByName(daily_fare_ingest_job(spark, root).select(*columns))
+    stored = offers.join(keys, "journey").select(*JOURNEY_KEY, "date", "price", "currency")
+    return stored, new_fares(N.project_offers(N.assess(read_table(spark, root, "search_pages"))), stored)
+
+
+def _all_fares(spark: SparkSession, root: str) -> DataFrame:
+    stored, new = _stored_and_new_fares(spark, root)
+    return stored.unionByName(new)
 
 
 def journey_price_index_job(spark: SparkSession, root: str) -> DataFrame:
@@ -244,3 +254,37 @@ def split_ticket_savings_job(spark: SparkSession, root: str) -> DataFrame:
     """Journeys whose latest fare is above that of two tickets by way of another station."""
     fares = latest_prices(_all_fares(spark, root)).withColumnRenamed("latest_price", "price")
     return M.split_tickets(fares, read_table(spark, root, "route_dim"))
+
+
+def fare_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each journey's fare as it stood at the daily search's lead times, as far as offers are known."""
+    checkpoint_root(spark)
+    fares = _all_fares(spark, root).checkpoint()
+    return FS.fare_as_of(fares, fares.agg(F.max("date")).first()[0])
+
+
+def sold_out_survival_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per route, the estimated share of journeys that still have a fare at each lead time."""
+    return FS.sold_out_survival(_all_fares(spark, root))
+
+
+def fare_summary_store_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Summarise stored fares and then the landed ones by day, and answer every week from the summaries."""
+    summaries = FareSummaryStore(spark, folder or scratch_path(spark, "fare-summaries"))
+    for batch_id, fares in enumerate(_stored_and_new_fares(spark, root)):
+        summaries.add(fares, batch_id)
+    return fare_windows(summaries.summaries())
+
+
+def earliest_arrival_job(spark: SparkSession, root: str, route_id: int = REPORT_ROUTE) -> DataFrame:
+    """How early every station can be reached from the origin of a route, changing between any landed trains."""
+    pin_utc(spark)
+    routes = read_table(spark, root, "route_dim").where(F.col("id") == route_id)
+    source = routes.agg(F.min("origin")).first()[0]
+    return C.earliest_arrival(C.landed_rides(read_table(spark, root, "search_pages")), source)
+
+
+def search_budget_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """The searches that a daily run should make first, within the provider's request limit."""
+    pages, routes = (read_table(spark, root, name) for name in ("search_pages", "route_dim"))
+    return search_budget_plan(_all_fares(spark, root), pages, routes)

@@ -25,6 +25,8 @@ DEP_DATE = "dep_date"
 # How each stored table takes new rows.
 APPEND_TABLES = {"routes", "journeys", "offers", "rejects"}
 SNAPSHOT_TABLES = {"stations"}
+# Tables whose highest id is kept beside them, so that no ingest looks for it.
+NUMBERED_TABLES = {"journeys", "offers"}
 PARTITIONS = {"offers": [OBS_DATE], "journeys": [DEP_DATE]}
 PARTITION_SOURCES = {OBS_DATE: "date", DEP_DATE: "departure"}
 
@@ -119,6 +121,18 @@ class TableStore:
         rows = rows.hint("rebalance", *PARTITIONS[name])
         rows.write.mode(mode).partitionBy(*PARTITIONS[name]).parquet(self.path(name))
 
+    def last_id(self, name: str) -> int:
+        """The highest id given to a row of a numbered table, 0 for an empty one."""
+        noted = self.path(f"last_ids/{name}")
+        rows = self.spark.read.parquet(noted) if table_exists(self.spark, noted) else self.read(name)
+        return rows.agg(F.max("id")).first()[0] or 0
+
+    def _note_last_id(self, name: str, rows: DataFrame) -> None:
+        # Noted before the rows are written: if that fails, ids are left out, but none is given twice.
+        highest = max(self.last_id(name), rows.agg(F.max("id")).first()[0] or 0)
+        noted = self.spark.range(1).select(F.lit(highest).cast("long").alias("id"))
+        noted.write.mode("append").parquet(self.path(f"last_ids/{name}"))
+
     def write(self, name: str, df: DataFrame) -> None:
         """Persist rows the way the table takes them.
 
@@ -127,6 +141,8 @@ class TableStore:
         first so that the snapshot may be derived from the table it replaces.
         """
         self.create(name)
+        if name in NUMBERED_TABLES:
+            self._note_last_id(name, df)
         if name in SNAPSHOT_TABLES:
             checkpoint_root(self.spark)
             frozen = df.checkpoint()
