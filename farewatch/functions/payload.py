@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farewatch.functions.timefuncs import instant_seconds
+
 
 def vget(v: Column, path: str, type_: str = "variant") -> Column:
     """Typed field of a variant; null when absent or not castable."""
@@ -80,6 +82,19 @@ def ride_station_ids(rides: Column) -> Column:
     return F.concat(origins, last_dest)
 
 
+def train_changes(raw_json: Column) -> Column:
+    """``station, arrival`` of every leg of a stored payload but the last: where a traveller could leave early."""
+    legs = journey_legs(F.try_parse_json(raw_json))
+    before_last = F.slice(legs, 1, F.greatest(F.size(legs) - 1, F.lit(0)))
+    return F.transform(
+        before_last,
+        lambda l: F.struct(
+            vget(l, "$.destination.id", "string").alias("station"),
+            instant_seconds(vget(l, "$.plannedArrival", "string")).alias("arrival"),
+        ),
+    )
+
+
 def payload_products(raw_json: Column) -> Column:
     """Distinct non-null ``legs[].line.product`` values of a stored payload."""
     legs = journey_legs(F.try_parse_json(raw_json))

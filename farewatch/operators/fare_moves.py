@@ -1,4 +1,4 @@
-"""How fares compare: a price index of the same journeys between runs, whether waiting paid, and split tickets.
+"""How fares compare: a price index of the same journeys between runs, whether waiting paid, split and longer tickets.
 
 The first two take fares with the columns ``route, departure, arrival, currency, date,
 price``. A journey is ``(route, departure, arrival)``. Fares without currency or
@@ -135,3 +135,38 @@ def split_tickets(fares: DataFrame, routes: DataFrame, min_change_s: int = 600)
         *JOURNEY_KEY, "currency", "price", "best.split_price",
         F.round(F.col("price") - F.col("best.split_price"), 2).alias("saving"), "best.via", "n_splits",
     )
+
+
+def longer_tickets(fares: DataFrame, routes: DataFrame) -> DataFrame:
+    """Latest fares that a ticket to a station further on undercuts, if it is left early at the wanted one.
+
+    ``fares`` holds every observed fare with its ``changes`` (see ``payload.train_changes``);
+    the latest with a price counts. The longer ticket starts at the same station, no
+    earlier than the journey, and has a change of trains at the journey's destination no
+    later than its arrival. Tickets and journeys meet by both stations, currency and UTC
+    day of departure. Trains that arrive before they depart are left out.
+    """
+    latest = fares.where("price is not null").groupBy(*JOURNEY_KEY).agg(
+        F.max_by(F.struct("price", "currency", "changes"), "date").alias("fare")
+    )
+    ends = routes.select(F.col("id").alias("route"), "origin", "destination").distinct()
+    known = latest.select(*JOURNEY_KEY, "fare.*").where("currency is not null and arrival >= departure").join(ends, "route")
+    day = lambda second: F.floor(F.col(second) / SECONDS_PER_DAY)
+    longer = (
+        known.select(
+            F.struct(*JOURNEY_KEY).alias("longer"), F.col("departure").alias("longer_departure"), day("departure").alias("day"),
+            "origin", "currency", F.col("price").alias("longer_price"), F.col("destination").alias("longer_to"), F.inline("changes"),
+        )
+        .withColumnsRenamed({"station": "destination", "arrival": "left_at"})
+        .where((F.col("destination") != F.col("longer_to")) & (F.col("left_at") >= F.col("longer_departure")))
+    )
+    wanted = known.drop("changes").withColumn("day", F.explode(F.sequence(day("departure"), day("arrival"))))
+    saving = F.round(F.col("price") - F.col("longer_price"), 2)
+    cheaper = wanted.join(longer, ["origin", "destination", "currency", "day"]).where(
+        (F.col("longer_departure") >= F.col("departure")) & (F.col("left_at") <= F.col("arrival")) & (saving > 0)
+    )
+    # A ticket may change twice at the same station, but counts once.
+    best = cheaper.groupBy(*JOURNEY_KEY, "currency", "price").agg(
+        F.min(F.struct("longer_price", "longer_to")).alias("best"), F.countDistinct("longer").alias("n_longer")
+    )
+    return best.select(*JOURNEY_KEY, "currency", "price", "best.longer_price", saving.alias("saving"), "best.longer_to", "n_longer")

@@ -119,13 +119,13 @@ def insert_offers(resolved: DataFrame, offers: DataFrame, dates: tuple | None =
     return new.select("journey", "date", "f.*")
 
 
-def new_fares(candidates: DataFrame, fares: DataFrame) -> DataFrame:
+def new_fares(candidates: DataFrame, fares: DataFrame, fields: Sequence[str] = ("price", "currency")) -> DataFrame:
     """The fares that an ingest of ``candidates`` would add to ``fares`` (journey key, ``date``), without storing anything.
 
     By the same rules as :func:`insert_offers`, but told apart by the journey key, so that no ids are needed.
     """
     firsts = candidates.groupBy(*JOURNEY_KEY, F.col("scrape_ts").alias("date")).agg(
-        F.min_by(F.struct("price", "currency"), _first_order()).alias("f")
+        F.min_by(F.struct(*fields), _first_order()).alias("f")
     )
     new = firsts.join(fares.select(*JOURNEY_KEY, "date"), [*JOURNEY_KEY, "date"], "left_anti")
     return new.select(*JOURNEY_KEY, "date", "f.*")

@@ -352,6 +352,40 @@ SELECT r.scrape_ts, r.debug, coalesce(n_planned, 0) AS n_planned, coalesce(n_lan
 FROM scrape_runs r LEFT JOIN cal USING (scrape_ts) LEFT JOIN landed USING (scrape_ts) LEFT JOIN outcome USING (scrape_ts)
 """
 
+LONGER_TICKET_SAVINGS_SQL = f"""
+WITH {ITEMS}, {FIRST_PER_JOURNEY},
+offer_legs AS (
+  SELECT route, departure, arrival, date, price, currency, json_extract(raw_response, '$.legs[*]') AS legs
+  FROM offer_hist o JOIN journey_hist j ON o.journey = j.id
+  UNION ALL
+  SELECT n.route, n.departure, n.arrival, n.date, any_value(n.price), any_value(n.currency),
+         arg_min(a.rides, (a.travel_date, a.page_no, a.pos))
+  FROM new_offers n JOIN assessed a
+    ON a.accepted AND (a.route, a.departure, a.arrival, a.scrape_ts) = (n.route, n.departure, n.arrival, n.date)
+  GROUP BY n.route, n.departure, n.arrival, n.date
+),
+fares AS (
+  SELECT row_number() OVER () AS n, o.*, r.origin, r.destination
+  FROM (SELECT * FROM offer_legs WHERE price IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY route, departure, arrival ORDER BY date DESC) = 1) o
+  JOIN (SELECT DISTINCT * FROM route_dim) r ON o.route = r.id WHERE currency IS NOT NULL
+),
+changes AS (
+  SELECT n, leg->>'$.destination.id' AS station,
+         floor(epoch(TRY_CAST(leg->>'$.plannedArrival' AS TIMESTAMPTZ)))::BIGINT AS left_at
+  FROM (SELECT n, unnest(legs[:-2]) AS leg FROM fares)
+),
+longer AS (
+  SELECT DISTINCT f.n, f.route, f.departure, f.arrival, f.currency, f.price, l.n AS ticket, l.price AS longer_price, l.destination AS longer_to
+  FROM fares f JOIN fares l ON l.origin = f.origin AND l.destination <> f.destination AND l.currency = f.currency AND l.departure >= f.departure
+  JOIN changes c ON c.n = l.n AND c.station = f.destination AND c.left_at <= f.arrival
+  WHERE round(f.price - l.price, 2) > 0
+)
+SELECT route, departure, arrival, currency, price, min(longer_price) AS longer_price, round(price - min(longer_price), 2) AS saving,
+       arg_min(longer_to, (longer_price, longer_to)) AS longer_to, count(*) AS n_longer
+FROM longer GROUP BY n, route, departure, arrival, currency, price
+"""
+
 REFERENCE_SQL = {
     "journey_endpoints": JOURNEY_ENDPOINTS_SQL,
     "abort_on_invalid": ABORT_ON_INVALID_SQL,
@@ -375,6 +409,7 @@ REFERENCE_SQL = {
     "replayed_search_gaps": REPLAYED_SEARCH_GAPS_SQL,
     "run_health": RUN_HEALTH_SQL,
     "split_ticket_savings": SPLIT_TICKET_SAVINGS_SQL,
+    "longer_ticket_savings": LONGER_TICKET_SAVINGS_SQL,
     "payload_field_drift": PAYLOAD_FIELD_DRIFT_SQL,
     "stream_latest_prices": STREAM_LATEST_PRICES_SQL,
     "stream_price_drop_alerts": STREAM_PRICE_DROP_ALERTS_SQL,

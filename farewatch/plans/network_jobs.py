@@ -13,6 +13,7 @@ from farewatch.operators import normalize as N
 from farewatch.operators import plan as PL
 from farewatch.operators import routes as R
 from farewatch.operators import stations as S
+from farewatch.operators.station_names import similar_names
 from farewatch.session import pin_utc, scratch_path
 from farewatch.sources.tables import TableStore, read_table, scan_routes
 
@@ -76,6 +77,12 @@ def station_bootstrap_job(spark: SparkSession, root: str, store_root: str | None
     return store.read("stations")
 
 
+def station_name_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Wanted names that are not stored, with the stored stations of nearly equal name."""
+    terms, stations = (_t(spark, root, name) for name in ("station_terms", "station_dim"))
+    return similar_names(S.missing_stations(terms, stations), stations)
+
+
 def station_renames_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored stations whose provider name changed."""
     return S.station_renames(_t(spark, root, "station_dim"), _t(spark, root, "location_hits"))

@@ -148,6 +148,24 @@ WHERE NOT EXISTS (
 )
 """
 
+# Compares all pairs of names.
+STATION_NAME_MATCHES_SQL = r"""
+WITH names AS (
+  SELECT DISTINCT name, regexp_replace(trim(regexp_replace(strip_accents(lower(name)), '\s+', ' ', 'g')), ' hbf$', '') AS folded
+  FROM (SELECT search AS name FROM station_terms UNION ALL SELECT name FROM station_dim)
+),
+grams AS (
+  SELECT name, list_distinct(list_transform(range(1, length(folded) + 1), lambda i: substr(' ' || folded || ' ', i, 3))) AS grams
+  FROM names WHERE folded <> ''
+),
+pairs AS (
+  SELECT t.seq, t.search, s.id, s.name, len(list_intersect(a.grams, b.grams)) AS common, len(a.grams) + len(b.grams) AS held
+  FROM station_terms t JOIN grams a ON a.name = t.search, station_dim s JOIN grams b ON b.name = s.name
+  WHERE t.search NOT IN (SELECT name FROM station_dim WHERE name IS NOT NULL)
+)
+SELECT seq, search, id, name, common / (held - common) AS similarity FROM pairs WHERE similarity >= 0.6 - 1e-9
+"""
+
 REFERENCE_SQL = {
     "missing_stations": MISSING_STATIONS_SQL,
     "resolve_stations": RESOLVE_STATIONS_SQL,
@@ -155,6 +173,7 @@ REFERENCE_SQL = {
     "station_bootstrap": STATION_BOOTSTRAP_SQL,
     "station_aliases": STATION_ALIASES_SQL,
     "station_renames": STATION_RENAMES_SQL,
+    "station_name_matches": STATION_NAME_MATCHES_SQL,
     "route_pairs": ROUTE_PAIRS_SQL,
     "route_fanout": ROUTE_FANOUT_SQL,
     "insert_routes": INSERT_ROUTES_SQL,

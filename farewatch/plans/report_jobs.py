@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewatch.functions.payload import train_changes
 from farewatch.operators import analytics as A
 from farewatch.operators import connections as C
 from farewatch.operators import fare_moves as M
 from farewatch.operators import fare_states as FS
 from farewatch.operators import normalize as N
 from farewatch.operators.budget import search_budget_plan
+from farewatch.operators.fare_levels import fare_level_shifts
 from farewatch.operators.fare_summaries import FareSummaryStore, fare_windows
 from farewatch.operators.history import new_fares
 from farewatch.schemas import JOURNEY_KEY
@@ -227,16 +229,21 @@ def route_price_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return A.route_price_ranking(*_history(spark, root))
 
 
-def _stored_and_new_fares(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Stored offers with their journey key, and those that the landed pages add. Nothing is written, no payload is read."""
+def _stored_and_new_fares(spark: SparkSession, root: str, fields=("price", "currency")) -> tuple[DataFrame, DataFrame]:
+    """Stored offers with their journey key, and those that the landed pages add. Nothing is written.
+
+    Payloads are read only if ``changes``, the changes of trains, is among the ``fields``.
+    """
     offers, journeys = _history(spark, root)
     keys = journeys.select(F.col("id").alias("journey"), *JOURNEY_KEY)
-    stored = offers.join(keys, "journey").select(*JOURNEY_KEY, "date", "price", "currency")
-    return stored, new_fares(N.project_offers(N.assess(read_table(spark, root, "search_pages"))), stored)
+    changes = train_changes(F.col("raw_response"))
+    stored = offers.withColumn("changes", changes).join(keys, "journey").select(*JOURNEY_KEY, "date", *fields)
+    landed = N.project_offers(N.assess(read_table(spark, root, "search_pages"))).withColumn("changes", changes)
+    return stored, new_fares(landed, stored, fields)
 
 
-def _all_fares(spark: SparkSession, root: str) -> DataFrame:
-    stored, new = _stored_and_new_fares(spark, root)
+def _all_fares(spark: SparkSession, root: str, fields=("price", "currency")) -> DataFrame:
+    stored, new = _stored_and_new_fares(spark, root, fields)
     return stored.unionByName(new)
 
 
@@ -256,6 +263,17 @@ def split_ticket_savings_job(spark: SparkSession, root: str) -> DataFrame:
     return M.split_tickets(fares, read_table(spark, root, "route_dim"))
 
 
+def longer_ticket_savings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys whose latest fare is above that of a ticket to a station further on, left early."""
+    fares = _all_fares(spark, root, ("price", "currency", "changes"))
+    return M.longer_tickets(fares, read_table(spark, root, "route_dim"))
+
+
+def fare_level_shifts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a route's fares moved to another level for good."""
+    return fare_level_shifts(_all_fares(spark, root))
+
+
 def fare_as_of_job(spark: SparkSession, root: str) -> DataFrame:
     """Each journey's fare as it stood at the daily search's lead times, as far as offers are known."""
     checkpoint_root(spark)
