@@ -1,13 +1,12 @@
 """Removal of lines that many documents share, with levelled sorted runs of line hashes.
 
-Documents arrive in batches. The line hashes of a batch become a sorted run: one
-row per hash with the number of documents that hold it and the largest document
-id. Once ``fan_in`` runs of a level exist, they are merged into one run of the
-next level, so a store of n batches holds about log(n) runs. Whether a line is
-shared depends on all documents, so texts are cleaned after the last batch: the
-runs are summed up once more, and a join with the line hashes finds the lines to
-drop. Only hashes are shuffled for it, and each text once to meet the positions of
-its dropped lines.
+First, one count over all documents tells which long lines are shared. Their hashes then
+go through the runs in batches, from the largest document ids down. A new batch is
+merge-anti-joined with the runs, which leaves the lines that no document with a larger id
+holds; these become a sorted run of their own, with the document that keeps each. Once
+``fan_in`` runs of a level exist, they are merged into one run of the next level, so a
+store of n batches holds about log(n) runs. Only hashes are shuffled for all this, and
+each text once to meet the positions of its dropped lines.
 """
 
 from __future__ import annotations
@@ -55,8 +54,9 @@ class LineRuns:
     go on after a restart.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 4, id_type: str = "bigint"):
         self.spark, self.folder, self.fan_in = spark, folder.rstrip("/"), fan_in
+        self.schema = f"line binary, keeper {id_type}"
 
     def live(self) -> list[tuple[int, int, int, str]]:
         """``(first batch, last batch, level, name)`` of the runs in use, oldest first."""
@@ -71,25 +71,24 @@ class LineRuns:
         name = f"run-{first}-{last}-{level}-{uuid.uuid4().hex}"
         run.repartition("line").sortWithinPartitions("line").write.parquet(f"{self.folder}/{name}")
 
-    def _merged(self, runs: list[tuple[int, int, int, str]]) -> DataFrame:
-        rows = self.spark.read.parquet(*(f"{self.folder}/{r[3]}" for r in runs))
-        return rows.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+    def _read(self, runs: list[tuple[int, int, int, str]]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{r[3]}" for r in runs))
 
     def add(self, lines: DataFrame) -> None:
-        """Add the lines (``doc_id, line``) of a batch of documents none of which was added before."""
+        """Add those lines (``doc_id, line``) of a batch that no earlier one holds; the largest ``doc_id`` keeps each."""
         runs = self.live()
+        new = lines.join(self._read(runs), "line", "left_anti") if runs else lines
         batch = runs[-1][1] + 1 if runs else 0
-        per_document = lines.select("line", "doc_id").groupBy("line", "doc_id").agg(F.lit(1).alias("held"))
-        run = per_document.groupBy("line").agg(F.sum("held").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        self._write(run, batch, batch, 0)
+        self._write(new.groupBy("line").agg(F.max("doc_id").alias("keeper")), batch, batch, 0)
         runs = self.live()
         while len(same := [r for r in runs if r[2] == runs[-1][2]]) >= self.fan_in:
-            self._write(self._merged(same), same[0][0], same[-1][1], same[0][2] + 1)
+            self._write(self._read(same), same[0][0], same[-1][1], same[0][2] + 1)
             runs = self.live()
 
-    def counts(self) -> DataFrame:
-        """``line, n_docs, last_doc`` over all batches added so far, of which there must be one."""
-        return self._merged(self.live())
+    def keepers(self) -> DataFrame | None:
+        """``line, keeper`` of every line added so far, each once; None without a batch."""
+        runs = self.live()
+        return self._read(runs) if runs else None
 
 
 def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.DataFrame:
@@ -109,10 +108,9 @@ def drop_shared_lines(
 
     Lines are compared by ``line_key``. A key of at least ``min_chars`` code
     points held by at least ``min_docs`` documents loses all its lines except
-    those in the document with the largest ``doc_id`` that holds it. Whether a
-    line goes depends on later documents too, so every batch is added to the runs
-    before texts are cleaned. ``folder`` keeps the runs, which also count the
-    batches of earlier calls; without it they live in scratch storage.
+    those in the document with the largest ``doc_id`` that holds it. ``folder`` keeps
+    the runs for later calls, whose documents then lose all lines that are in the runs;
+    without it they live in scratch storage.
 
     Returns ``doc_id, kept_text, n_lines`` (before dropping) and ``n_dropped``, one
     row per input row. Null and empty texts have one empty line. Rows repeated
@@ -122,21 +120,27 @@ def drop_shared_lines(
     """
     batches = list(batches)
     spark = batches[0].sparkSession
-    runs = LineRuns(spark, folder or scratch_path(spark, "line-runs"), fan_in)
-    hashed = scratch_path(spark, "line-hashes")
-    # A document whose rows lie in several batches has all its lines in one part, where they count once.
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(len(batches))).cast("int").alias("part")
+    runs = LineRuns(spark, folder or scratch_path(spark, "line-runs"), fan_in, batches[0].schema["doc_id"].dataType.simpleString())
+    hashed, ordered = scratch_path(spark, "line-hashes"), scratch_path(spark, "shared-lines")
     for batch in batches:
-        lines = long_lines(batch, min_chars)
-        lines.select("*", part).write.mode("append").partitionBy("part").parquet(hashed)
-    lines = spark.read.schema(StructType(lines.schema.fields).add("part", "integer")).parquet(hashed)
-    for number in range(len(batches)):
-        runs.add(lines.where(F.col("part") == number))
-    shared = runs.counts().where(F.col("n_docs") >= min_docs)
-    beaten = F.coalesce(F.col("doc_id") < F.col("last_doc"), F.col("last_doc").isNotNull())
+        long_lines(batch, min_chars).write.mode("append").parquet(hashed)
+    lines = spark.read.parquet(hashed)
+    per_document = lines.groupBy("line", "doc_id").agg(F.lit(1).alias("held"))
+    shared = per_document.groupBy("line").agg(F.sum("held").alias("n_docs")).where(F.col("n_docs") >= min_docs).select("line")
+    if (earlier := runs.keepers()) is not None:
+        shared = shared.union(earlier.select("line")).distinct()
+    lines.join(shared, "line").write.parquet(f"{ordered}/unordered")
+    # Many ranges of ids, largest first, make few batches, so that each is written by many tasks.
+    ranges = len(batches) * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    number = F.floor(F.spark_partition_id() * len(batches) / ranges).cast("int")
+    by_id = spark.read.parquet(f"{ordered}/unordered").repartitionByRange(ranges, F.col("doc_id").desc_nulls_last())
+    by_id.withColumn("batch", number).write.partitionBy("batch").parquet(f"{ordered}/batches")
+    lines = spark.read.schema(StructType(lines.schema.fields).add("batch", "integer")).parquet(f"{ordered}/batches")
+    for batch in range(len(batches)):
+        runs.add(lines.where(F.col("batch") == batch))
     dropped = (
-        lines.join(shared, "line")
-        .where(beaten)
+        lines.join(runs.keepers(), "line")
+        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
         .agg(F.collect_set("pos").alias("_dropped"))
     )

@@ -71,6 +71,15 @@ def test_repeated_documents_count_once_wherever_their_rows_lie(spark):
     assert [r.kept_text for r in shared] == ["one"] * 3
 
 
+def test_later_documents_lose_the_shared_lines_of_earlier_calls(spark, tmp_path):
+    line = "a line that is long enough to be compared with others"
+    docs = lambda ids: [spark.createDataFrame([(i, f"{line}\n{i}") for i in ids], "doc_id long, text string")]
+    clean = lambda ids: {r.doc_id: r.n_dropped for r in line_dedup.drop_shared_lines(docs(ids), str(tmp_path / "runs"), min_docs=3).collect()}
+    assert clean([1, 2]) == {1: 0, 2: 0}
+    assert clean([3, 4, 5]) == {3: 1, 4: 1, 5: 0}
+    assert clean([6, 7]) == {6: 1, 7: 1}
+
+
 def test_long_texts_are_cut_between_words():
     text = "wörd " * 500_000
     parts = list(language.blocks(text))
