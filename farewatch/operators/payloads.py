@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.payload import journey_legs
 from farewatch.schemas import PAGE_KEY
 
+PAGES_AT_ONCE = 64  # pages whose fields are held in Python at a time
+
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
@@ -41,6 +44,18 @@ def field_types(body: str | None) -> list[tuple[str, str]]:
     return [(path.encode("utf-8", "replace").decode(), kind) for path, kind in found]
 
 
+def page_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each page, path and type, from the bodies of few pages at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            part = batch.slice(start, PAGES_AT_ONCE)
+            found = [(row, *field) for row, body in enumerate(part["body"]) for field in field_types(body.as_py())]
+            rows, paths, types = zip(*found) if found else ((), (), ())
+            keys = part.select(PAGE_KEY).take(pa.array(rows, pa.int32()))
+            columns = [*keys.columns, pa.array(paths, pa.string()), pa.array(types, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*PAGE_KEY, "path", "type"])
+
+
 def payload_field_drift(pages: DataFrame) -> DataFrame:
     """Every field of the result pages with its types, and the first and last run that sent it so.
 
@@ -49,12 +64,10 @@ def payload_field_drift(pages: DataFrame) -> DataFrame:
     pages and bodies that are no JSON object have no fields.
     """
 
-    @F.pandas_udf("array<struct<path string, type string>>")
-    def fields(bodies: pd.Series) -> pd.Series:
-        return pd.Series([[{"path": p, "type": t} for p, t in field_types(body)] for body in bodies], dtype=object)
-
-    found = pages.where(F.col("error").isNull()).select(*PAGE_KEY, F.explode(fields("body")).alias("f"))
-    return found.groupBy("f.path", "f.type").agg(
+    schema = ", ".join(f"{name} {pages.schema[name].dataType.simpleString()}" for name in PAGE_KEY)
+    bodies = pages.where(F.col("error").isNull()).select(*PAGE_KEY, "body")
+    found = bodies.mapInArrow(page_fields, f"{schema}, path string, type string")
+    return found.groupBy("path", "type").agg(
         F.countDistinct(F.struct(*PAGE_KEY)).alias("n_pages"),
         F.min("scrape_ts").alias("first_run"),
         F.max("scrape_ts").alias("last_run"),

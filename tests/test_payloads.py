@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from farewatch.operators import payloads as P
@@ -20,6 +21,16 @@ def test_fields_of_any_depth_have_a_path_and_a_type():
         assert P.field_types(other) == []
 
 
+def test_fields_are_listed_for_few_pages_at_a_time():
+    n = 3 * P.PAGES_AT_ONCE + 1
+    bodies = [None if k % 5 == 0 else '{"a": {"b": 1}}' for k in range(n)]
+    pages = pa.table({"scrape_ts": range(n), "route": [1] * n, "travel_date": [None] * n, "page_no": [0] * n, "body": bodies})
+    pieces = list(P.page_fields(iter(pages.to_batches())))
+    assert max(len(set(piece["scrape_ts"].to_pylist())) for piece in pieces) <= P.PAGES_AT_ONCE
+    got = sorted((row["scrape_ts"], row["path"], row["type"]) for piece in pieces for row in piece.to_pylist())
+    assert got == [(k, *field) for k in range(n) if k % 5 for field in (("a", "object"), ("a.b", "number"))]
+
+
 @pytest.fixture
 def offers(spark):
     ride, detour = '[{"to": "b", "from": "a"}]', '[{"from": "a", "to": "c"}, {"from": "c", "to": "b"}]'
