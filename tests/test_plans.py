@@ -31,6 +31,18 @@ def test_page_normalisation_shuffles_pages_once_and_runs_no_python(spark, data_r
     assert kind == "hashpartitioning" and cols.startswith("scrape_ts") and "page_no" not in cols
 
 
+def test_searches_are_sorted_without_a_second_copy_of_their_legs(spark, data_root, static_plans):
+    pages = read_table(spark, os.path.join(data_root, "sf0.001"), "search_pages")
+    waiting, sorted_rows = [N.project_offers(N.assess(pages))._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Window":
+            sorted_rows.append(node.output().toString())
+        waiting += [node.children().apply(k) for k in range(node.children().size())]
+    assert sorted_rows
+    assert all("journey#" in columns and not re.search(r"\blegs#", columns) for columns in sorted_rows)
+
+
 def test_offer_scan_prunes_partitions_and_payload(spark, data_root, store_root, static_plans):
     root = os.path.join(data_root, "sf0.01")
     store = TableStore(spark, store_root)
