@@ -78,6 +78,7 @@ def raise_alerts(
 def start_overdue_searches(
     spark: SparkSession, landing: str, out: str, checkpoint: str, routes: DataFrame, runs: DataFrame,
     fmt: str = "parquet", max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Watch landing pages for the planned searches of ``runs`` over ``routes``; read the alerts from :func:`alerts_table`."""
     checkpoint_root(spark)
@@ -85,7 +86,7 @@ def start_overdue_searches(
     def run(batch: DataFrame, batch_id: int) -> None:
         raise_alerts(batch, batch_id, out, routes, runs)
 
-    pages = page_stream(spark, landing, fmt, max_files_per_trigger).select(*SEARCH_KEY, "landed_at")
+    pages = page_stream(spark, landing, fmt, max_files_per_trigger, max_bytes_per_trigger).select(*SEARCH_KEY, "landed_at")
     writer = pages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
