@@ -17,7 +17,7 @@ from farewatch.functions.timefuncs import SECONDS_PER_DAY, utc_date_of
 from farewatch.operators.plan import search_calendar
 from farewatch.schemas import SEARCH_KEY
 from farewatch.session import checkpoint_root
-from farewatch.sources.tables import table_exists
+from farewatch.sources.tables import empty_table, table_exists
 from farewatch.streaming.ingest_stream import page_stream
 from farewatch.streaming.keyed_table import KeyedTable
 
@@ -39,7 +39,7 @@ def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
 def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
     """What the batches before this one recorded; an interrupted attempt of the same batch does not count."""
     if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
 
 

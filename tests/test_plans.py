@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farewatch.operators import analytics as A
 from farewatch.operators import normalize as N
@@ -88,3 +89,12 @@ def test_no_single_partition_exchange_over_fact_rows(spark, data_root, static_pl
     text = plan_text(fn(spark, os.path.join(data_root, "sf0.01")))
     assert "SinglePartition" not in text
     assert not re.search(r"PythonUDF|ArrowEvalPython|BatchEvalPython", text)
+
+
+def test_numbered_rows_are_read_again_without_a_join(spark):
+    from farewatch.operators.history import assign_ids
+
+    rows = assign_ids(spark.range(100).select((F.col("id") * 7 % 100).alias("n")), ["n"], 5, partitions=4)
+    assert sorted(map(tuple, rows.select("n", "id").collect())) == [(n, n + 6) for n in range(100)]
+    assert "Join" not in plan_text(rows)
+    assert assign_ids(spark.range(0), ["id"], 5, "number").count() == 0
